@@ -1,0 +1,55 @@
+"""Per-order-row measures computed on the nested row itself.
+
+Totals per order row are computed with higher-order functions over the arrays,
+without exploding the row into lines.  Aggregates keyed by order, customer or
+day then shuffle one row per order row instead of one row per line.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from cartwheel.functions.cost import line_cost
+
+
+def _col(c: Column | None, name: str) -> Column:
+    return F.col(name) if c is None else c
+
+
+def line_count(products: Column | None = None) -> Column:
+    """Number of lines of an order row: 0 for a null or empty product list."""
+    return F.coalesce(F.size(_col(products, "Products")), F.lit(0))
+
+
+def line_costs(
+    products: Column | None = None,
+    quantities: Column | None = None,
+    price_map: Column | None = None,
+    cost=line_cost,
+) -> Column:
+    """Array of per-position line costs (bigint, null where an input is missing)."""
+    quantities = _col(quantities, "Quantities")
+    price_map = _col(price_map, "PriceMap")
+    return F.transform(
+        _col(products, "Products"),
+        lambda p, i: cost(F.try_element_at(price_map, p), F.get(quantities, i)),
+    )
+
+
+def null_skipping_sum(values: Column) -> Column:
+    """Sum of the non-null elements; null when there are none, as SQL ``sum``."""
+    return F.aggregate(
+        values,
+        F.lit(None).cast("bigint"),
+        lambda acc, x: F.when(x.isNull(), acc).otherwise(F.coalesce(acc, F.lit(0).cast("bigint")) + x),
+    )
+
+
+def row_total(cost=line_cost) -> Column:
+    """Sum of the row's line costs; null when the row has no costed line."""
+    return null_skipping_sum(line_costs(cost=cost))
+
+
+def first_position_mask(products: Column | None = None) -> Column:
+    """Booleans marking the first position of each product in the list."""
+    products = _col(products, "Products")
+    return F.transform(products, lambda p, i: F.array_position(products, p) == i + 1)
