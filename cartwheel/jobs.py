@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.plans import maps, quality, reports, sales
 from cartwheel.sinks import publish
-from cartwheel.sources.tables import load_catalog, load_orders
+from cartwheel.sources.flat import catalog_from_parts, nest_orders
+from cartwheel.sources.tables import load_catalog, load_orders, load_table
 
 # Product probed by the membership flag.
 FLAG_PRODUCT = "P000003"
@@ -211,3 +212,45 @@ def category_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
 def order_anomaly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-row count of each order-table defect."""
     return quality.order_anomaly_summary(load_orders(spark, base_dir), load_catalog(spark, base_dir))
+
+
+# Nested orders assembled from the flat order, line-item and part tables.
+
+SHARED_FLAG_PRODUCT = "3"
+SHARED_HIGH_VALUE_CENTS = 10_000_000
+
+
+def _shared(spark: SparkSession, base_dir: str):
+    orders = load_table(spark, base_dir, "orders")
+    lineitem = load_table(spark, base_dir, "lineitem")
+    part = load_table(spark, base_dir, "part")
+    return nest_orders(orders, lineitem, part), catalog_from_parts(part)
+
+
+def nested_orders_from_shared(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nested orders (products, quantities, price map) built from flat tables."""
+    return publish(_shared(spark, base_dir)[0], "nested_orders")
+
+
+def category_sales_shared(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category sales in cents over nested orders built from flat tables."""
+    nested, catalog = _shared(spark, base_dir)
+    return sales.category_sales(nested, catalog)
+
+
+def category_sales_deduped_shared(spark: SparkSession, base_dir: str) -> DataFrame:
+    """De-duplicated category sales over nested orders built from flat tables."""
+    nested, catalog = _shared(spark, base_dir)
+    return sales.category_sales_deduped(nested, catalog)
+
+
+def high_value_orders_shared(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders built from flat tables whose enriched total exceeds ten million cents."""
+    nested, catalog = _shared(spark, base_dir)
+    return sales.high_value_orders(nested, catalog, SHARED_HIGH_VALUE_CENTS)
+
+
+def orders_containing_product_shared(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders built from flat tables flagged by whether they hold product 3."""
+    nested, _ = _shared(spark, base_dir)
+    return maps.orders_containing_product(nested, SHARED_FLAG_PRODUCT).select("OrderID", "ContainsProduct")

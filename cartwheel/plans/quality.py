@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions.cost import overflows_int32, wrap_int32
 from cartwheel.functions.dates import date_kind
-from cartwheel.functions.order_row import first_position_mask, line_costs, null_skipping_sum
 from cartwheel.functions.text import normalize_category
 from cartwheel.operators.lines import order_lines
 from cartwheel.plans.lines_sql import ORDER_LINES_CTE, valid_day_sql
@@ -63,20 +62,34 @@ def array_length_mismatches(orders: DataFrame) -> DataFrame:
 
 
 def repeated_product_orders(orders: DataFrame) -> DataFrame:
-    """Order rows listing a product twice, with the revenue a per-product dedupe drops."""
-    costs = line_costs()
-    firsts = first_position_mask()
-    repeated = F.array_distinct(
-        F.filter("Products", lambda p, i: p.isNotNull() & (F.array_position("Products", p) != i + 1))
+    """Order rows listing a product twice, with the revenue a per-product dedupe drops.
+
+    Rows with a repeat are found on the nested row in linear time (the distinct
+    non-null products are fewer than the non-null products); only those rows
+    are flattened.  Each order row gets a row id, since rows sharing an OrderID
+    are judged on their own; its lines are then aggregated per (row, product)
+    and per row, both with partial aggregation.
+    """
+    listed = F.filter("Products", lambda p: p.isNotNull())
+    has_repeat = F.size(F.array_distinct(listed)) < F.size(listed)
+    rows = orders.where(has_repeat).select(F.monotonically_increasing_id().alias("_row"), "OrderID", "Products", "Quantities", "PriceMap")
+    lines = order_lines(rows, keep=("_row", "OrderID"))
+    per_product = lines.groupBy("_row", "Product").agg(
+        F.any_value("OrderID").alias("OrderID"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("TotalCost").alias("_all"),
+        F.min_by("TotalCost", "pos").alias("_first"),
+    )
+    repeated = F.when(F.col("Product").isNotNull() & (F.col("_n") >= 2), F.lit(1)).otherwise(F.lit(0))
+    per_row = per_product.groupBy("_row").agg(
+        F.any_value("OrderID").alias("OrderID"),
+        F.sum(repeated).cast("int").alias("RepeatedProducts"),
+        F.sum("_all").alias("FullTotal"),
+        F.sum("_first").alias("FirstOnlyTotal"),
+    )
+    return per_row.select(
+        "OrderID", "RepeatedProducts", "FullTotal", "FirstOnlyTotal", (F.col("FullTotal") - F.col("FirstOnlyTotal")).alias("Lost")
     )
-    first_costs = F.transform(costs, lambda c, i: F.when(F.get(firsts, i), c))
-    rows = orders.select(
-        "OrderID",
-        F.size(repeated).cast("int").alias("RepeatedProducts"),
-        null_skipping_sum(costs).alias("FullTotal"),
-        null_skipping_sum(first_costs).alias("FirstOnlyTotal"),
-    ).where(F.col("RepeatedProducts") > 0)
-    return rows.withColumn("Lost", F.col("FullTotal") - F.col("FirstOnlyTotal"))
 
 
 def unpriced_lines(orders: DataFrame) -> DataFrame:
