@@ -8,10 +8,10 @@ and return it read back.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.plans import maps, quality, reports, sales
+from cartwheel.plans import landing, maps, quality, reports, sales
 from cartwheel.sinks import publish
 from cartwheel.sources.flat import catalog_from_parts, nest_orders
-from cartwheel.sources.tables import load_catalog, load_orders, load_table
+from cartwheel.sources.tables import load_catalog, load_catalog_files, load_order_files, load_orders, load_table
 
 # Product probed by the membership flag.
 FLAG_PRODUCT = "P000003"
@@ -254,3 +254,73 @@ def orders_containing_product_shared(spark: SparkSession, base_dir: str) -> Data
     """Orders built from flat tables flagged by whether they hold product 3."""
     nested, _ = _shared(spark, base_dir)
     return maps.orders_containing_product(nested, SHARED_FLAG_PRODUCT).select("OrderID", "ContainsProduct")
+
+
+# Landed order and catalog files.
+
+
+def order_files_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse landed order files by layout; publish valid records and quarantine."""
+    valid, quarantine = landing.order_files_ingest(load_order_files(spark, base_dir))
+    publish(quarantine, "order_quarantine")
+    return publish(valid, "landed_orders")
+
+
+def json_typed_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every landed record read with the declared schema, flagged when corrupt."""
+    return landing.json_typed_scan(load_order_files(spark, base_dir))
+
+
+def landed_duplicate_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed records arriving more than once."""
+    return landing.landed_duplicate_records(load_order_files(spark, base_dir))
+
+
+def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed records arriving three or more days after their order day."""
+    return landing.late_arrivals(load_order_files(spark, base_dir))
+
+
+def landing_file_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed file: records, loaded, quarantined, unparseable, redelivered."""
+    return landing.landing_file_report(load_order_files(spark, base_dir))
+
+
+def correction_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order totals before and after landed corrections."""
+    return landing.correction_impact(load_orders(spark, base_dir), load_order_files(spark, base_dir))
+
+
+def order_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the order history merged with the latest landed record per OrderID."""
+    return publish(landing.order_upsert(load_orders(spark, base_dir), load_order_files(spark, base_dir)), "orders_merged")
+
+
+def catalog_files_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Parse landed catalog CSV files by header; publish rows and quarantine."""
+    rows, quarantine = landing.catalog_files_ingest(load_catalog_files(spark, base_dir))
+    publish(quarantine, "catalog_quarantine")
+    return publish(rows, "catalog_updates")
+
+
+def catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the catalog merged with the latest update row per ProductID."""
+    merged = landing.catalog_upsert(load_catalog(spark, base_dir), load_catalog_files(spark, base_dir))
+    return publish(merged, "catalog_merged")
+
+
+def category_sales_after_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category sales over merged orders and merged catalog."""
+    return landing.category_sales_after_upsert(
+        load_orders(spark, base_dir),
+        load_order_files(spark, base_dir),
+        load_catalog(spark, base_dir),
+        load_catalog_files(spark, base_dir),
+    )
+
+
+def category_sales_point_in_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category sales with each line's category as of its order day."""
+    return landing.category_sales_point_in_time(
+        load_orders(spark, base_dir), load_catalog(spark, base_dir), load_catalog_files(spark, base_dir)
+    )

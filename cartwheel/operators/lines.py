@@ -114,7 +114,7 @@ def keep_first_by(
 
     Ordering is ascending with nulls last in each ordering column; ``carry``
     columns come from the survivor too.  This is an aggregate (min over a
-    struct), not a window: partial aggregation runs before the shuffle, so a key
+    ``min_by`` over an ordering struct), not a window: partial aggregation runs before the shuffle, so a key
     holding a large share of rows never lands whole in one task.  Null keys form
     one group, as in ``GROUP BY``.
     """
@@ -122,8 +122,8 @@ def keep_first_by(
     for name in order:
         rank_fields.append(F.col(name).isNull().alias(f"_null_{name}"))
         rank_fields.append(F.col(name).alias(name))
-    payload = [F.col(c).alias(c) for c in carry if c not in order]
-    best = df.groupBy(*keys).agg(F.min(F.struct(*rank_fields, *payload)).alias("_best"))
+    payload = [F.col(c).alias(c) for c in list(order) + [c for c in carry if c not in order]]
+    best = df.groupBy(*keys).agg(F.min_by(F.struct(*payload), F.struct(*rank_fields)).alias("_best"))
     return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order], *[F.col(f"_best.{c}").alias(c) for c in carry if c not in order])
 
 
