@@ -8,7 +8,7 @@ and return it read back.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.plans import landing, maps, quality, reports, sales
+from cartwheel.plans import baskets, landing, maps, quality, reports, sales
 from cartwheel.sinks import publish
 from cartwheel.sources.flat import catalog_from_parts, nest_orders
 from cartwheel.sources.tables import load_catalog, load_catalog_files, load_order_files, load_orders, load_table
@@ -324,3 +324,36 @@ def category_sales_point_in_time(spark: SparkSession, base_dir: str) -> DataFram
     return landing.category_sales_point_in_time(
         load_orders(spark, base_dir), load_catalog(spark, base_dir), load_catalog_files(spark, base_dir)
     )
+
+
+# Basket statistics.
+
+
+def approx_distinct_customers_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct customers per category (HyperLogLog sketch)."""
+    return baskets.approx_distinct_customers_by_category(load_orders(spark, base_dir), load_catalog(spark, base_dir))
+
+
+def order_total_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order totals."""
+    return baskets.order_total_quantiles(load_orders(spark, base_dir))
+
+
+def popular_products_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products in at least 2% of baskets, with basket counts."""
+    return baskets.popular_products(load_orders(spark, base_dir))
+
+
+def frequent_itemsets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product sets held together by at least 0.2% of baskets (FP-growth)."""
+    return baskets.frequent_itemsets(load_orders(spark, base_dir))
+
+
+def frequent_product_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product pairs held together by at least 0.2% of baskets."""
+    return baskets.frequent_product_pairs(load_orders(spark, base_dir))
+
+
+def association_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rules 'baskets with X also hold y' with confidence, lift and support."""
+    return baskets.association_rules(load_orders(spark, base_dir))
