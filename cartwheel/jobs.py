@@ -9,7 +9,9 @@ and return it read back.
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.plans import baskets, landing, maps, quality, reports, sales
-from cartwheel.sinks import publish
+from cartwheel.sinks import new_table_path, publish
+from cartwheel.sources import files
+from cartwheel.sources.schemas import ORDER_FIELDS
 from cartwheel.sources.flat import catalog_from_parts, nest_orders
 from cartwheel.sources.tables import load_catalog, load_catalog_files, load_order_files, load_orders, load_table
 
@@ -357,3 +359,13 @@ def frequent_product_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 def association_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rules 'baskets with X also hold y' with confidence, lift and support."""
     return baskets.association_rules(load_orders(spark, base_dir))
+
+
+# JSON files.
+
+
+def orders_json_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the orders as JSON Lines and pretty arrays, read the arrays back typed."""
+    folder = new_table_path(spark, "orders_json")
+    pretty, _ = files.json_roundtrip(load_orders(spark, base_dir).select(*ORDER_FIELDS), folder)
+    return pretty.select(*ORDER_FIELDS)
