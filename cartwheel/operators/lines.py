@@ -57,6 +57,33 @@ def order_lines(
     return lines
 
 
+def costed_rows(
+    orders: DataFrame,
+    keep: Sequence[str] = ("OrderID",),
+    cost: CostRule = line_cost,
+) -> DataFrame:
+    """Order lines, with every order row that has no lines kept once.
+
+    Like ``order_lines`` but built on ``posexplode_outer``: a row with a null or
+    empty product list yields one row with null ``pos`` and cost, so row-level
+    counts and per-order sums over all rows can be taken from one flattening.
+    ``is_first_row`` marks exactly one output row per input row.  Lines of one
+    order row are adjacent, so a partial aggregation keyed by order collapses
+    them before any shuffle.
+    """
+    exploded = orders.select(*keep, "Quantities", "PriceMap", F.posexplode_outer("Products").alias("pos", "Product"))
+    price = unit_price(F.col("PriceMap"), F.col("Product"))
+    quantity = F.get("Quantities", F.col("pos"))
+    return exploded.select(
+        *keep, "pos", "Product", quantity.alias("Quantity"), price.alias("Price"), cost(price, quantity).alias("TotalCost")
+    )
+
+
+def is_first_row() -> Column:
+    """True on exactly one row per order row of ``costed_rows``."""
+    return F.coalesce(F.col("pos"), F.lit(0)) == 0
+
+
 def zipped_lines(orders: DataFrame, keep: Sequence[str] = ("OrderID", "CustomerID", "OrderDate")) -> DataFrame:
     """Lines made by zipping ``Products`` with ``Quantities`` by position.
 

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import valid_day
-from cartwheel.functions.order_row import row_total
 from cartwheel.operators.enrich import with_catalog
-from cartwheel.operators.lines import order_lines
+from cartwheel.operators.lines import costed_rows, order_lines
 from cartwheel.operators.merge import latest_by_key, upsert
 from cartwheel.plans.quality import order_row_identity
 from cartwheel.plans.sales import category_sales
@@ -101,13 +100,9 @@ def order_upsert(orders: DataFrame, files: DataFrame) -> DataFrame:
 
 def correction_impact(orders: DataFrame, files: DataFrame) -> DataFrame:
     """Order totals before and after the landed correction, per corrected OrderID."""
-    old = (
-        orders.where(F.col("OrderID").isNotNull())
-        .select("OrderID", row_total().alias("_t"))
-        .groupBy("OrderID")
-        .agg(F.sum("_t").alias("OldTotal"))
-    )
-    new = winning_records(files).select("OrderID", row_total().alias("NewTotal"), F.col("written_at").alias("LandedAt"))
+    old = costed_rows(orders.where(F.col("OrderID").isNotNull())).groupBy("OrderID").agg(F.sum("TotalCost").alias("OldTotal"))
+    winners = costed_rows(winning_records(files), keep=("OrderID", "written_at"))
+    new = winners.groupBy("OrderID").agg(F.sum("TotalCost").alias("NewTotal"), F.any_value("written_at").alias("LandedAt"))
     joined = old.join(new, "OrderID")
     return joined.select("OrderID", "OldTotal", "NewTotal", (F.col("NewTotal") - F.col("OldTotal")).alias("Delta"), "LandedAt")
 

@@ -4,40 +4,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import valid_day
-from cartwheel.functions.order_row import line_count, row_total
 from cartwheel.operators.enrich import with_catalog
-from cartwheel.operators.lines import order_lines
+from cartwheel.operators.lines import costed_rows, is_first_row, order_lines
 from cartwheel.plans.lines_sql import ENRICHED_LINES_CTE, ORDER_LINES_CTE, valid_day_sql
 
 
-def _order_rows(orders: DataFrame, *cols: str) -> DataFrame:
-    """Order rows with their line count and total, computed on the nested row."""
-    return orders.select(*cols, line_count().alias("_lines"), row_total().alias("_total"))
-
-
 def customer_sales(orders: DataFrame) -> DataFrame:
     """Per CustomerID: distinct non-null orders, lines and total cost.
 
-    Two aggregation steps (customer, order) then customer: both combine map
-    side, so a customer holding a large share of rows is pre-aggregated in
-    every task before any shuffle.
+    Only rows with lines count.  The distinct count is planned as two
+    aggregations, (customer, order) then customer, both combining map side, so
+    a customer holding a large share of rows is pre-aggregated in every task.
     """
-    rows = _order_rows(orders, "CustomerID", "OrderID").where(F.col("_lines") > 0)
-    per_order = rows.groupBy("CustomerID", "OrderID").agg(F.sum("_lines").alias("_lines"), F.sum("_total").alias("_total"))
-    return per_order.groupBy("CustomerID").agg(
-        F.count("OrderID").alias("Orders"),
-        F.sum("_lines").alias("Lines"),
-        F.sum("_total").alias("Total"),
+    lines = order_lines(orders, keep=("CustomerID", "OrderID"))
+    return lines.groupBy("CustomerID").agg(
+        F.count_distinct("OrderID").alias("Orders"),
+        F.count(F.lit(1)).alias("Lines"),
+        F.sum("TotalCost").alias("Total"),
     )
 
 
 def top_customers(orders: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` customers with the highest total; ties by CustomerID ascending."""
+    """The ``k`` customers with the highest total; ties by CustomerID ascending.
+
+    ``orderBy().limit(k)`` plans as a per-partition top-k merged once.
+    """
     totals = (
-        _order_rows(orders, "CustomerID")
-        .where(F.col("CustomerID").isNotNull())
+        order_lines(orders.where(F.col("CustomerID").isNotNull()), keep=("CustomerID",))
         .groupBy("CustomerID")
-        .agg(F.sum("_total").alias("Total"))
+        .agg(F.sum("TotalCost").alias("Total"))
         .where(F.col("Total").isNotNull())
     )
     top = totals.orderBy(F.col("Total").desc(), F.col("CustomerID").asc()).limit(k)
@@ -76,11 +71,13 @@ def top_products_by_category(orders: DataFrame, catalog: DataFrame, k: int = 3)
 
 
 def daily_sales(orders: DataFrame) -> DataFrame:
-    rows = _order_rows(orders, "OrderDate").select(valid_day(F.col("OrderDate")).alias("Day"), "_lines", "_total")
-    return (
-        rows.where(F.col("Day").isNotNull())
-        .groupBy("Day")
-        .agg(F.count(F.lit(1)).alias("Orders"), F.sum("_lines").alias("Lines"), F.sum("_total").alias("Revenue"))
+    """Order rows, lines and revenue per valid order day, in one flattening."""
+    dated = orders.withColumn("Day", valid_day(F.col("OrderDate"))).where(F.col("Day").isNotNull())
+    rows = costed_rows(dated, keep=("Day",))
+    return rows.groupBy("Day").agg(
+        F.count(F.when(is_first_row(), F.lit(1))).alias("Orders"),
+        F.count("pos").alias("Lines"),
+        F.sum("TotalCost").alias("Revenue"),
     )
 
 
@@ -125,11 +122,12 @@ def price_variation_by_product(orders: DataFrame) -> DataFrame:
 
 
 def customer_order_stats(orders: DataFrame) -> DataFrame:
-    rows = orders.where(F.col("CustomerID").isNotNull()).select(
-        "CustomerID", "OrderID", valid_day(F.col("OrderDate")).alias("_day"), row_total().alias("_total")
+    rows = costed_rows(
+        orders.where(F.col("CustomerID").isNotNull()).withColumn("_day", valid_day(F.col("OrderDate"))),
+        keep=("CustomerID", "OrderID", "_day"),
     )
     per_order = rows.groupBy("CustomerID", "OrderID").agg(
-        F.sum("_total").alias("_value"), F.min("_day").alias("_first"), F.max("_day").alias("_last")
+        F.sum("TotalCost").alias("_value"), F.min("_day").alias("_first"), F.max("_day").alias("_last")
     )
     return per_order.groupBy("CustomerID").agg(
         F.count("OrderID").alias("Orders"),

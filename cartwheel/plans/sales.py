@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions.cost import line_cost, line_cost_zero_as_null
-from cartwheel.functions.order_row import row_total
 from cartwheel.operators.enrich import with_catalog
 from cartwheel.operators.lines import CostRule, dedupe_lines, order_lines, zipped_lines
 from cartwheel.plans.lines_sql import ENRICHED_LINES_CTE, ORDER_LINES_CTE
@@ -53,11 +52,10 @@ def category_sales_deduped(orders: DataFrame, catalog: DataFrame, cost: CostRule
 def order_totals(orders: DataFrame) -> DataFrame:
     """Total per OrderID over its lines, before any catalog join.
 
-    Totals are computed per order row on the nested arrays, then summed per
-    OrderID, so only one row per order row reaches the shuffle.
+    The lines of one order row are adjacent after flattening, so the partial
+    aggregation before the shuffle leaves about one row per order row.
     """
-    rows = orders.where(F.size("Products") > 0).select("OrderID", row_total().alias("_row_total"))
-    return rows.groupBy("OrderID").agg(F.sum("_row_total").alias("OrderTotal"))
+    return order_lines(orders, keep=("OrderID",)).groupBy("OrderID").agg(F.sum("TotalCost").alias("OrderTotal"))
 
 
 def enriched_order_totals(enriched: DataFrame) -> DataFrame:
