@@ -8,7 +8,7 @@ and return it read back.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.plans import baskets, landing, maps, quality, reports, sales
+from cartwheel.plans import baskets, landing, learning, maps, quality, reports, sales
 from cartwheel.sinks import new_table_path, publish
 from cartwheel.sources import files
 from cartwheel.sources.schemas import ORDER_FIELDS
@@ -369,3 +369,16 @@ def orders_json_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = new_table_path(spark, "orders_json")
     pretty, _ = files.json_roundtrip(load_orders(spark, base_dir).select(*ORDER_FIELDS), folder)
     return pretty.select(*ORDER_FIELDS)
+
+
+# Learned fills and recommendations.
+
+
+def category_from_name(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalog with a category predicted from each product name; missing ones filled."""
+    return learning.category_from_name(load_catalog(spark, base_dir))
+
+
+def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five unbought products per customer from implicit-feedback ALS."""
+    return learning.product_recommendations(load_orders(spark, base_dir))
