@@ -6,6 +6,7 @@ code generation, so flattening needs no shuffle.
 """
 
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,34 +127,52 @@ def price_cross_pairs(orders: DataFrame, keep: Sequence[str] = ("OrderID",)) ->
     return keyed.select(*keep, "PriceMap_Key", F.explode(F.map_values("PriceMap")).alias("PriceMap_Value"))
 
 
-def order_key_list(price_map: Column) -> tuple[Column, Column]:
-    """Keys and values of a map as two parallel arrays, in the same entry order."""
-    return F.map_keys(price_map), F.map_values(price_map)
+# Orderings of small integer columns packed into one decimal(38,0), so "keep the
+# first row" is a plain ``min`` that hash aggregation (with partial aggregation)
+# can run.  A nullable int packs into 33 bits: a null flag (nulls sort last)
+# above the value shifted to be non-negative.
+_RANK_TYPE = "decimal(38,0)"
+_INT_BITS = 33
 
 
-def keep_first_by(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    carry: Sequence[str] = (),
-) -> DataFrame:
-    """One row per ``keys`` value, the survivor being the smallest in ``order``.
+def _num(value: int) -> Column:
+    return F.lit(Decimal(value)).cast(_RANK_TYPE)
+
+
+def _quotient(x: Column, divisor: int) -> Column:
+    """Exact integer quotient of a non-negative decimal."""
+    return ((x - x % _num(divisor)) / _num(divisor)).cast("long")
+
+
+def int_rank(c: Column) -> Column:
+    """A nullable int as a non-negative decimal below 2^33, nulls after all values."""
+    return c.isNull().cast("int").cast(_RANK_TYPE) * _num(2**32) + (F.coalesce(c, F.lit(0)).cast(_RANK_TYPE) + _num(2**31))
+
+
+def int_unrank(code: Column) -> Column:
+    return F.when(_quotient(code, 2**32) == 0, ((code % _num(2**32)) - _num(2**31)).cast("int"))
 
-    Ordering is ascending with nulls last in each ordering column; ``carry``
-    columns come from the survivor too.  This is an aggregate (min over a
-    ``min_by`` over an ordering struct), not a window: partial aggregation runs before the shuffle, so a key
-    holding a large share of rows never lands whole in one task.  Null keys form
-    one group, as in ``GROUP BY``.
+
+def line_rank(pos: Column, quantity: Column, price: Column) -> Column:
+    """(pos, Quantity nulls last, Price nulls last) packed in order; pos is non-negative."""
+    return pos.cast(_RANK_TYPE) * _num(2 ** (2 * _INT_BITS)) + int_rank(quantity) * _num(2**_INT_BITS) + int_rank(price)
+
+
+def dedupe_lines(lines: DataFrame) -> DataFrame:
+    """Keep one line per (OrderID, Product): lowest pos, then Quantity, then Price.
+
+    The three ordering values are packed into one decimal whose minimum is the
+    survivor, and unpacked afterwards: a hash aggregation with partial
+    aggregation, no sort of all lines, and no window over a possibly hot key.
     """
-    rank_fields = []
-    for name in order:
-        rank_fields.append(F.col(name).isNull().alias(f"_null_{name}"))
-        rank_fields.append(F.col(name).alias(name))
-    payload = [F.col(c).alias(c) for c in list(order) + [c for c in carry if c not in order]]
-    best = df.groupBy(*keys).agg(F.min_by(F.struct(*payload), F.struct(*rank_fields)).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order], *[F.col(f"_best.{c}").alias(c) for c in carry if c not in order])
-
-
-def dedupe_lines(lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Keep one line per (OrderID, Product): lowest pos, then Quantity, then Price."""
-    return keep_first_by(lines, ["OrderID", "Product"], ["pos", "Quantity", "Price"], carry)
+    best = lines.groupBy("OrderID", "Product").agg(
+        F.min(line_rank(F.col("pos"), F.col("Quantity"), F.col("Price"))).alias("_rank")
+    )
+    rest = F.col("_rank") % _num(2 ** (2 * _INT_BITS))
+    return best.select(
+        "OrderID",
+        "Product",
+        _quotient(F.col("_rank"), 2 ** (2 * _INT_BITS)).cast("int").alias("pos"),
+        int_unrank(_quotient(rest, 2**_INT_BITS).cast(_RANK_TYPE)).alias("Quantity"),
+        int_unrank(rest % _num(2**_INT_BITS)).alias("Price"),
+    )

@@ -28,11 +28,12 @@ def order_row_identity(orders: DataFrame):
 
 def distinct_orders(orders: DataFrame) -> DataFrame:
     """One row per class of equal order rows with its number of copies."""
-    grouped = orders.groupBy(order_row_identity(orders).alias("_id")).agg(
-        F.any_value("PriceMap").alias("PriceMap"), F.count(F.lit(1)).alias("Copies")
-    )
+    grouped = orders.groupBy(order_row_identity(orders).alias("_id")).agg(F.count(F.lit(1)).alias("Copies"))
+    entries = F.col("_id.PriceEntries")
+    unique_keys = F.filter(entries, lambda e, i: (i == 0) | (F.get(entries, i - 1)["key"] != e["key"]))
+    price_map = F.when(entries.isNotNull(), F.map_from_entries(unique_keys))
     return grouped.select(
-        "_id.OrderID", "_id.CustomerID", "_id.Products", "_id.Quantities", "PriceMap", "_id.OrderDate", "Copies"
+        "_id.OrderID", "_id.CustomerID", "_id.Products", "_id.Quantities", price_map.alias("PriceMap"), "_id.OrderDate", "Copies"
     )
 
 
@@ -74,15 +75,13 @@ def repeated_product_orders(orders: DataFrame) -> DataFrame:
     has_repeat = F.size(F.array_distinct(listed)) < F.size(listed)
     rows = orders.where(has_repeat).select(F.monotonically_increasing_id().alias("_row"), "OrderID", "Products", "Quantities", "PriceMap")
     lines = order_lines(rows, keep=("_row", "OrderID"))
-    per_product = lines.groupBy("_row", "Product").agg(
-        F.any_value("OrderID").alias("OrderID"),
+    per_product = lines.groupBy("_row", "OrderID", "Product").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("TotalCost").alias("_all"),
         F.min_by("TotalCost", "pos").alias("_first"),
     )
     repeated = F.when(F.col("Product").isNotNull() & (F.col("_n") >= 2), F.lit(1)).otherwise(F.lit(0))
-    per_row = per_product.groupBy("_row").agg(
-        F.any_value("OrderID").alias("OrderID"),
+    per_row = per_product.groupBy("_row", "OrderID").agg(
         F.sum(repeated).cast("int").alias("RepeatedProducts"),
         F.sum("_all").alias("FullTotal"),
         F.sum("_first").alias("FirstOnlyTotal"),
@@ -277,3 +276,21 @@ SELECT
      AND Product NOT IN (SELECT ProductID FROM product_catalog WHERE ProductID IS NOT NULL)) AS UnknownProductLines,
   (SELECT COUNT(*) FROM lines WHERE TotalCost > 2147483647 OR TotalCost < -2147483648) AS OverflowLines,
   (SELECT COUNT(*) FROM order_docs WHERE {valid_day_sql("OrderDate")} IS NULL) AS BadDates"""
+
+DISTINCT_ORDERS_SQL = """
+SELECT OrderID, CustomerID, Products, Quantities, any_value(PriceMap) AS PriceMap, OrderDate, COUNT(*) AS Copies
+FROM order_docs
+GROUP BY OrderID, CustomerID, Products, Quantities, list_sort(map_entries(PriceMap)), OrderDate"""
+
+REPEATED_ORDER_ROWS_SQL = """
+SELECT OrderID, COUNT(*) AS Rows,
+       COUNT(DISTINCT (CustomerID, Products, Quantities, list_sort(map_entries(PriceMap)), OrderDate)) AS Versions
+FROM order_docs WHERE OrderID IS NOT NULL GROUP BY OrderID HAVING COUNT(*) >= 2"""
+
+CATEGORY_NAME_VARIANTS_SQL = """
+WITH raw AS (SELECT Category, COUNT(*) AS Rows FROM product_catalog WHERE Category IS NOT NULL GROUP BY Category),
+n AS (
+  SELECT Category, lower(regexp_replace(nfc_normalize(Category), '^\\s+|\\s+$', '', 'g')) AS Normalized, Rows FROM raw
+)
+SELECT Category, Normalized, Rows FROM n
+WHERE Normalized IN (SELECT Normalized FROM n GROUP BY Normalized HAVING COUNT(*) >= 2)"""

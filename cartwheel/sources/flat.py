@@ -62,3 +62,22 @@ def catalog_from_parts(part: DataFrame) -> DataFrame:
         F.col("p_name").alias("ProductName"),
         F.col("p_type").alias("Category"),
     )
+
+
+# Reference SQL (DuckDB over the flat tables): sales per part type in cents, and
+# orders above a total, stated directly on the flat tables.
+
+SHARED_LINES_CTE = """
+priced AS (
+  SELECT o.o_orderkey, l.l_partkey, CAST(trunc(l.l_quantity) AS BIGINT) AS qty,
+         CAST(round(p.p_retailprice * 100) AS BIGINT) AS price, p.p_type
+  FROM orders o JOIN lineitem l ON l.l_orderkey = o.o_orderkey
+  LEFT JOIN part p ON p.p_partkey = l.l_partkey
+)"""
+
+CATEGORY_SALES_SHARED_SQL = f"""WITH {SHARED_LINES_CTE}
+SELECT p_type AS Category, CAST(SUM(price * qty) AS BIGINT) AS CategoryTotal FROM priced GROUP BY p_type"""
+
+HIGH_VALUE_ORDERS_SHARED_SQL = f"""WITH {SHARED_LINES_CTE}
+SELECT CAST(o_orderkey AS VARCHAR) AS OrderID, CAST(SUM(price * qty) AS BIGINT) AS OrderTotal
+FROM priced GROUP BY o_orderkey HAVING SUM(price * qty) > 10000000"""
