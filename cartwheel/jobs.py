@@ -9,7 +9,9 @@ and return it read back.
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.plans import baskets, landing, learning, maps, quality, reports, sales
-from cartwheel.sinks import new_table_path, publish
+from pyspark.sql import functions as F
+
+from cartwheel.sinks import fingerprint, new_table_path, publish, publish_version, table_root
 from cartwheel.sources import files
 from cartwheel.sources.schemas import ORDER_FIELDS
 from cartwheel.sources.flat import catalog_from_parts, nest_orders
@@ -294,8 +296,14 @@ def correction_impact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish the order history merged with the latest landed record per OrderID."""
-    return publish(landing.order_upsert(load_orders(spark, base_dir), load_order_files(spark, base_dir)), "orders_merged")
+    """Publish the order history merged with the latest landed record per OrderID.
+
+    The merged table is versioned: a run over inputs already merged publishes
+    nothing and returns the current version.
+    """
+    orders, files = load_orders(spark, base_dir), load_order_files(spark, base_dir)
+    digest = F.concat_ws("|", fingerprint(orders.select(F.to_json(F.struct("*")).alias("r")), "r"), fingerprint(files, "path", "body"))
+    return publish_version(landing.order_upsert(orders, files), table_root(spark, "orders_merged"), digest)
 
 
 def catalog_files_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -306,9 +314,13 @@ def catalog_files_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Publish the catalog merged with the latest update row per ProductID."""
-    merged = landing.catalog_upsert(load_catalog(spark, base_dir), load_catalog_files(spark, base_dir))
-    return publish(merged, "catalog_merged")
+    """Publish the catalog merged with the latest update row per ProductID.
+
+    Versioned like the merged orders: re-running over the same inputs is a no-op.
+    """
+    catalog, files = load_catalog(spark, base_dir), load_catalog_files(spark, base_dir)
+    digest = F.concat_ws("|", fingerprint(catalog, "ProductID", "ProductName", "Category"), fingerprint(files, "path", "body"))
+    return publish_version(landing.catalog_upsert(catalog, files), table_root(spark, "catalog_merged"), digest)
 
 
 def category_sales_after_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

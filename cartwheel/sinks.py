@@ -2,13 +2,24 @@
 
 Jobs that publish a table write Parquet into a fresh folder under the session's
 shared output root and return the table read back, which also cuts the
-lineage.  Spark's commit protocol makes a folder visible only when the write
-job commits (``_SUCCESS``), so a reader sees a whole version or none.
+lineage.  Spark's commit protocol makes a folder's data visible only when the
+write job commits.
+
+Tables that are replaced over time (merged orders, merged catalog) are kept as
+versions.  A version's data is written first; then a one-row pointer naming it
+and a fingerprint of the inputs that produced it is written to a pointer folder
+of its own.  Readers follow the newest pointer, so they see a whole old version
+or a whole new one, never a mix; a job whose inputs have the fingerprint of the
+newest pointer writes nothing.
 """
 
+import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+POINTER_DDL = "seq bigint, path string, fingerprint string"
 
 
 def output_root(spark: SparkSession) -> str:
@@ -30,5 +41,50 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def publish(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a new version of table ``name`` and return it read back."""
+    """Write ``df`` as a new instance of table ``name`` and return it read back."""
     return write_table(df, new_table_path(df.sparkSession, name))
+
+
+def fingerprint(df: DataFrame, *cols: str) -> Column:
+    """An order-independent digest of ``cols`` over all rows, as a scalar column.
+
+    Row hashes are summed in a wide decimal (plus the row count), so the digest
+    is a plain partial aggregation, with no row collected anywhere.
+    """
+    row_hash = F.xxhash64(*cols).cast("decimal(38,0)")
+    digest = df.agg(F.concat_ws(":", F.count(F.lit(1)).cast("string"), F.coalesce(F.sum(row_hash), F.lit(0)).cast("string")))
+    return digest.scalar()
+
+
+def _pointers(spark: SparkSession, table_root: str) -> DataFrame:
+    try:
+        return spark.read.schema(POINTER_DDL).json(f"{table_root}/_pointers/*")
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], POINTER_DDL)
+
+
+def current_version(spark: SparkSession, table_root: str):
+    """(path, fingerprint) of the newest committed version, or None."""
+    newest = _pointers(spark, table_root).orderBy(F.col("seq").desc()).limit(1).collect()
+    return (newest[0].path, newest[0].fingerprint) if newest else None
+
+
+def publish_version(df: DataFrame, table_root: str, inputs_digest: Column) -> DataFrame:
+    """Publish ``df`` as the new version of a table unless its inputs are unchanged."""
+    spark = df.sparkSession
+    digest = spark.range(1).select(inputs_digest.alias("d")).first().d
+    current = current_version(spark, table_root)
+    if current is not None and current[1] == digest:
+        return spark.read.parquet(current[0])
+    seq = time.time_ns()
+    path = f"{table_root}/v{seq}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    pointer = spark.createDataFrame([(seq, path, digest)], POINTER_DDL)
+    pointer.coalesce(1).write.mode("errorifexists").json(f"{table_root}/_pointers/{seq}")
+    return spark.read.parquet(path)
+
+
+def table_root(spark: SparkSession, name: str) -> str:
+    return f"{output_root(spark)}/tables/{name}"
