@@ -6,6 +6,8 @@ Frequent itemsets are mined level by level (Apriori) with DataFrame joins and
 aggregates; association rules are derived from them with equi-joins.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,14 +93,26 @@ def _candidates(level: DataFrame, k: int) -> DataFrame:
     return cands
 
 
+def _anchored(cands: DataFrame, item_freq: DataFrame) -> DataFrame:
+    """Each candidate with its least frequent item as anchor and the other items.
+
+    A basket meets a candidate only through the candidate's anchor, so choosing
+    the rarest member keeps the (basket item, candidate) matches fewest.
+    """
+    members = cands.select("Items", F.explode("Items").alias("_item")).join(item_freq, "_item")
+    anchor = members.groupBy("Items").agg(F.min_by("_item", F.struct("_freq", "_item")).alias("_anchor"))
+    return anchor.select("Items", "_anchor", F.array_remove("Items", F.col("_anchor")).alias("_others"))
+
+
 def frequent_itemsets(orders: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """All itemsets held by at least ``min_support`` of baskets (level-wise).
 
     Level 1 counts item occurrences.  Baskets are then reduced to their
     frequent items.  Each later level joins every (basket, item) occurrence to
-    the candidates whose first item it is, an equi-join, and keeps a candidate
-    when the basket holds all its other items; counts per candidate are a
-    partial aggregation.  Each level is checkpointed, which also decides
+    the candidates anchored on that item (their least frequent member), an
+    equi-join, and keeps a candidate when the basket holds each of its other
+    k-1 items (plain ``array_contains`` tests, kept in generated code); counts
+    per candidate are a partial aggregation.  Each level is checkpointed, which also decides
     whether another level is needed.
     """
     found = baskets(orders)
@@ -111,13 +125,15 @@ def frequent_itemsets(orders: DataFrame, min_support: float = MIN_SUPPORT) -> Da
     )
     kept = occurrences.join(singles.select("_item"), "_item", "left_semi")
     reduced = _checkpointed(kept.groupBy("_basket").agg(F.collect_set("_item").alias("_items")))
-    anchors = reduced.select("_items", F.explode("_items").alias("_first"))
+    anchors = reduced.select("_items", F.explode("_items").alias("_anchor"))
+    item_freq = singles.select("_item", F.col("Freq").alias("_freq"))
     level = singles.select(F.array("_item").alias("Items"), "Freq")
     levels = [level]
     k = 2
     while True:
-        cands = _candidates(level, k).select("Items", F.col("Items")[0].alias("_first"), F.slice("Items", 2, k - 1).alias("_rest"))
-        hits = anchors.join(cands, "_first").where(F.forall("_rest", lambda x: F.array_contains("_items", x)))
+        cands = _anchored(_candidates(level, k), item_freq)
+        held = [F.array_contains("_items", F.col("_others")[j]) for j in range(k - 1)]
+        hits = anchors.join(cands, "_anchor").where(reduce(lambda a, b: a & b, held))
         level = _checkpointed(hits.groupBy("Items").agg(F.count(F.lit(1)).alias("Freq")).where(F.col("Freq") >= threshold))
         if level.isEmpty():
             break
