@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.dates import valid_day
-from cartwheel.operators.enrich import with_catalog
 from cartwheel.operators.lines import costed_rows, order_lines
 from cartwheel.operators.merge import latest_by_key, upsert
 from cartwheel.plans.quality import order_row_identity
