@@ -208,3 +208,49 @@ def test_catalog_files(spark):
     catalog = spark.createDataFrame([("P1", "Desk", "Office"), ("P1", "Desk", "office"), ("P5", "Pen", "Office")], "ProductID string, ProductName string, Category string")
     merged = sorted(tuple(r) for r in landing.catalog_upsert(catalog, files).collect())
     assert merged == [("000044", "Legacy ", None), ("P1", "Desk v3", "Garden"), ("P2", 'Say "hi"', None), ("P5", "Pen", "Office")]
+
+
+def _brute_records(path, layout, body):
+    """(records, valid records, unparseable) of one landed file by the stated rules."""
+    if layout == "json_lines":
+        texts = [ln[:-1] if ln.endswith("\r") else ln for ln in body.split("\n")]
+        items = [t for t in texts if t.strip() != ""]
+        return len(items), [r for r in (_record(t) for t in items) if r is not None], False
+    try:
+        arr = json.loads(body, object_pairs_hook=_pairs)
+    except ValueError:
+        return None, [], True
+    if not isinstance(arr, list):
+        return None, [], True
+    return len(arr), [r for r in (_record_obj(x) for x in arr) if r is not None], False
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_file_report_duplicates_and_late_records(spark, data_root, scale):
+    files = spark.read.parquet(os.path.join(data_root, scale, "order_files.parquet"))
+    rows = files.collect()
+    first_seen = {}
+    for r in rows:
+        first_seen[r.body] = min(first_seen.get(r.body, r.written_at), r.written_at)
+    report = {r.path: r for r in landing.landing_file_report(files).collect()}
+    copies, late = Counter(), Counter()
+    for r in rows:
+        n, valid, broken = _brute_records(r.path, r.layout, r.body)
+        got = report[r.path]
+        assert got.Unparseable == broken
+        assert (got.Records, got.Valid) == (n, len(valid))
+        assert got.Invalid == (None if n is None else n - len(valid))
+        assert got.Redelivered == (r.written_at > first_seen[r.body])
+        for rec in valid:
+            copies[tuple(repr(rec[k]) for k in ("OrderID", "CustomerID", "Products", "Quantities", "PriceMap", "OrderDate"))] += 1
+            day = rec["OrderDate"]
+            try:
+                ok = day is not None and len(day) == 10 and day[4] == "-" and day[7] == "-" and day[:4].isdigit()
+                lag = (r.written_at.date() - datetime.date.fromisoformat(day)).days if ok else None
+            except ValueError:
+                lag = None
+            if lag is not None and lag >= 3:
+                late[(r.path, rec["OrderID"], lag)] += 1
+    dup_counts = sorted(c for c in copies.values() if c >= 2)
+    assert sorted(r.Copies for r in landing.landed_duplicate_records(files).collect()) == dup_counts
+    assert Counter((r.path, r.OrderID, r.LagDays) for r in landing.late_arrivals(files).collect()) == late
