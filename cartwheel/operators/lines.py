@@ -112,9 +112,30 @@ def first_entry_map(price_map: Column) -> Column:
     return F.when(price_map.isNull(), F.lit(None)).otherwise(F.map_from_entries(first))
 
 
-def price_entries(orders: DataFrame, keep: Sequence[str] = ("OrderID", "CustomerID", "OrderDate")) -> DataFrame:
-    """One row per entry of each non-empty ``PriceMap``: ``Product`` and ``Price``."""
-    return orders.select(*keep, F.explode("PriceMap").alias("Product", "Price"))
+PRICE_ENTRY_FORMS = ("explode", "sql", "keys", "entries")
+
+
+def price_entries(
+    orders: DataFrame, keep: Sequence[str] = ("OrderID", "CustomerID", "OrderDate"), form: str = "explode"
+) -> DataFrame:
+    """One row per entry of each non-empty ``PriceMap``: ``Product`` and ``Price``.
+
+    The forms give the same rows, since keys are unique within a map:
+    ``explode`` generates (key, value) pairs from the map; ``sql`` does the same
+    from a SQL expression; ``keys`` explodes the key list and looks each value
+    up; ``entries`` unpacks the (key, value) structs of ``map_entries``.
+    """
+    if form == "explode":
+        return orders.select(*keep, F.explode("PriceMap").alias("Product", "Price"))
+    if form == "sql":
+        return orders.select(*keep, "PriceMap").selectExpr(*keep, "explode(PriceMap) AS (Product, Price)")
+    if form == "keys":
+        keyed = orders.select(*keep, "PriceMap", F.explode(F.map_keys("PriceMap")).alias("Product"))
+        return keyed.select(*keep, "Product", unit_price(F.col("PriceMap"), F.col("Product")).alias("Price"))
+    if form == "entries":
+        entries = orders.select(*keep, F.explode(F.map_entries("PriceMap")).alias("_entry"))
+        return entries.select(*keep, F.col("_entry.key").alias("Product"), F.col("_entry.value").alias("Price"))
+    raise ValueError(f"unknown form {form!r}; expected one of {PRICE_ENTRY_FORMS}")
 
 
 def price_cross_pairs(orders: DataFrame, keep: Sequence[str] = ("OrderID",)) -> DataFrame:
