@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators.enrich import with_catalog
 from cartwheel.operators.lines import order_lines
 from cartwheel.plans.sales import order_totals
+from cartwheel.sinks import materialize
 
 MIN_SUPPORT = 0.002
 MIN_CONFIDENCE = 0.1
@@ -64,8 +65,8 @@ def popular_products(orders: DataFrame, share: float = POPULAR_SHARE) -> DataFra
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise a level of the search in the session's checkpoint folder."""
-    return df.checkpoint(eager=True)
+    """Materialise a level of the search as a table in the shared output folder."""
+    return materialize(df, "itemsets")
 
 
 def _candidates(level: DataFrame, k: int) -> DataFrame:

@@ -23,13 +23,25 @@ POINTER_DDL = "seq bigint, path string, fingerprint string"
 
 
 def output_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's)."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    """The shared folder for written tables.
+
+    The folder named by ``spark.checkpoint.dir`` (or set on the context); when
+    none is set, the session's warehouse folder, where Spark keeps managed
+    tables.
+    """
+    root = (
+        spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/cartwheel"
+    )
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the shared output folder and read it back, cutting its lineage."""
+    return publish(df, f"_work/{name}")
+
+
 def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/tables/{name}/{uuid.uuid4().hex}"
 
