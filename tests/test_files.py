@@ -52,3 +52,11 @@ def test_csv_inference(spark):
     df = files.read_csv(spark, folder)
     assert dict(df.dtypes)["id"] == "int"
     assert sorted(r.id for r in df.collect()) == [1, 7]
+
+
+def test_json_lines_read_as_one_document_keeps_only_the_first_record(spark):
+    folder = tempfile.mkdtemp(prefix="lines-")
+    with open(os.path.join(folder, "orders.jsonl"), "w") as fh:
+        fh.write('{"OrderID": "O1"}\n{"OrderID": "O2"}\n{"OrderID": "O3"}\n')
+    assert sorted(r.OrderID for r in files.read_json_lines(spark, folder, ORDER_SCHEMA).collect()) == ["O1", "O2", "O3"]
+    assert [r.OrderID for r in files.read_json_documents(spark, folder, ORDER_SCHEMA).collect()] == ["O1"]
