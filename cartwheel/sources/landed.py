@@ -59,6 +59,39 @@ def order_record_texts(files: DataFrame) -> DataFrame:
     return exploded.where(F.col("rec").isNotNull() | ~F.col("file_ok"))
 
 
+_TEXT_FIELDS = ["OrderID", "CustomerID", "OrderDate"]
+# A text field whose value starts with something other than a quote or null.
+# A match only sends a record to the exact check below; it decides nothing.
+_MAYBE_NOT_TEXT = r'"(?:OrderID|CustomerID|OrderDate)"\s*+:\s*+[^"n\s]'
+# Schemas under which a value parses only if it is a number, a boolean, an
+# object or an array; a string value fails to parse and comes out null.
+_NON_TEXT_PROBES = [
+    T.StructType([T.StructField(f, t, True) for f in _TEXT_FIELDS])
+    for t in (T.DoubleType(), T.BooleanType(), T.MapType(T.StringType(), T.StringType()), T.ArrayType(T.StringType()))
+]
+# A JSON string literal, written as an unrolled loop so long strings scan iteratively.
+_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
+
+def _holds_non_text(text: Column) -> Column:
+    """True when a text field, or an element of Products, is not a JSON string.
+
+    Spark's parser turns any token into text for a string field.  A text field
+    is not a string when it also parses as a number, boolean, object or array.
+    A product list is not all strings when its raw JSON, without string
+    literals, nulls, commas and white space, is anything but ``[]``.
+    """
+    text_field = F.lit(False)
+    for probe in _NON_TEXT_PROBES:
+        parsed = F.from_json(text, probe, {"mode": "PERMISSIVE"})
+        for field in _TEXT_FIELDS:
+            text_field = text_field | parsed[field].isNotNull()
+    products = F.get_json_object(text, "$.Products")
+    leftover = F.regexp_replace(F.regexp_replace(products, _JSON_STRING, ""), r"null|[\s,]", "")
+    product_element = F.coalesce(leftover != F.lit("[]"), F.lit(False))
+    return product_element | F.when(text.rlike(_MAYBE_NOT_TEXT), text_field).otherwise(F.lit(False))
+
+
 def parse_order_records(texts: DataFrame) -> DataFrame:
     """Parse record texts with the declared schema, flagging corrupt ones.
 
@@ -74,6 +107,7 @@ def parse_order_records(texts: DataFrame) -> DataFrame:
         | ~is_object
         | F.col("_parsed").isNull()
         | F.col(f"_parsed.{CORRUPT_FIELD}").isNotNull()
+        | _holds_non_text(F.col("text"))
     )
     fields = [F.col(f"_parsed.{name}").alias(name) for name in ORDER_FIELDS if name != "PriceMap"]
     return parsed.select(

@@ -254,3 +254,20 @@ def test_file_report_duplicates_and_late_records(spark, data_root, scale):
     dup_counts = sorted(c for c in copies.values() if c >= 2)
     assert sorted(r.Copies for r in landing.landed_duplicate_records(files).collect()) == dup_counts
     assert Counter((r.path, r.OrderID, r.LagDays) for r in landing.late_arrivals(files).collect()) == late
+
+
+# Made-up records with a number, boolean, object or list where text is declared.
+NOT_TEXT_RECORDS = [
+    '{"OrderID": 12}', '{"OrderID": "12"}', '{"CustomerID": true}', '{"OrderDate": {"d": 1}}',
+    '{"OrderDate": ["2025-01-01"]}', '{"Products": ["a", 1]}', '{"Products": ["a", null, "b,1", "c\\\\"]}',
+    '{"Products": [true]}', '{"Products": [{"x": 1}]}', '{"Products": [["a"]]}', '{"OrderID": null, "Products": null}',
+    '{"Coupon": {"OrderID": 5}, "OrderID": "O1"}', '{"OrderID" : "O2", "Products" : [ "P1" , "P2" ]}',
+]
+
+
+def test_values_that_are_not_text_make_records_invalid(spark):
+    body = "\n".join(NOT_TEXT_RECORDS) + "\n"
+    files = spark.createDataFrame([("n.jsonl", "json_lines", T0, body)], ORDER_FILE_SCHEMA)
+    valid, _ = landing.order_files_ingest(files)
+    assert spark_valid_records(valid) == brute_valid_records([("n.jsonl", "json_lines", body)])
+    assert valid.count() == 5
