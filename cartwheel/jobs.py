@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.plans import baskets, landing, learning, maps, quality, reports, sales
 from pyspark.sql import functions as F
 
-from cartwheel.sinks import fingerprint, new_table_path, publish, publish_version, table_root
+from cartwheel.sinks import fingerprint, input_files_digest, new_table_path, publish, publish_version, table_root
 from cartwheel.sources import files
 from cartwheel.sources.schemas import ORDER_FIELDS
 from cartwheel.sources.flat import catalog_from_parts, nest_orders
@@ -302,7 +302,9 @@ def order_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     nothing and returns the current version.
     """
     orders, files = load_orders(spark, base_dir), load_order_files(spark, base_dir)
-    digest = F.concat_ws("|", fingerprint(orders.select(F.to_json(F.struct("*")).alias("r")), "r"), fingerprint(files, "path", "body"))
+    digest = input_files_digest(orders, files) or F.concat_ws(
+        "|", fingerprint(orders.select(F.to_json(F.struct("*")).alias("r")), "r"), fingerprint(files, "path", "body")
+    )
     return publish_version(landing.order_upsert(orders, files), table_root(spark, "orders_merged"), digest)
 
 
@@ -319,7 +321,9 @@ def catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     Versioned like the merged orders: re-running over the same inputs is a no-op.
     """
     catalog, files = load_catalog(spark, base_dir), load_catalog_files(spark, base_dir)
-    digest = F.concat_ws("|", fingerprint(catalog, "ProductID", "ProductName", "Category"), fingerprint(files, "path", "body"))
+    digest = input_files_digest(catalog, files) or F.concat_ws(
+        "|", fingerprint(catalog, "ProductID", "ProductName", "Category"), fingerprint(files, "path", "body")
+    )
     return publish_version(landing.catalog_upsert(catalog, files), table_root(spark, "catalog_merged"), digest)
 
 

@@ -13,6 +13,7 @@ or a whole new one, never a mix; a job whose inputs have the fingerprint of the
 newest pointer writes nothing.
 """
 
+import hashlib
 import time
 import uuid
 
@@ -57,6 +58,22 @@ def publish(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, new_table_path(df.sparkSession, name))
 
 
+def input_files_digest(*dfs: DataFrame) -> str:
+    """A digest of the files the given DataFrames read.
+
+    Tables are written as new files, never rewritten in place, so the file
+    listing identifies their contents; this reads no data.  Falls back to
+    ``None`` when an input is not read from files.
+    """
+    listing = []
+    for df in dfs:
+        found = sorted(df.inputFiles())
+        if not found:
+            return None
+        listing.append("\n".join(found))
+    return hashlib.sha256("\n--\n".join(listing).encode()).hexdigest()
+
+
 def fingerprint(df: DataFrame, *cols: str) -> Column:
     """An order-independent digest of ``cols`` over all rows, as a scalar column.
 
@@ -83,10 +100,16 @@ def current_version(spark: SparkSession, table_root: str):
     return (newest[0].path, newest[0].fingerprint) if newest else None
 
 
-def publish_version(df: DataFrame, table_root: str, inputs_digest: Column) -> DataFrame:
-    """Publish ``df`` as the new version of a table unless its inputs are unchanged."""
+def publish_version(df: DataFrame, table_root: str, inputs_digest) -> DataFrame:
+    """Publish ``df`` as the new version of a table unless its inputs are unchanged.
+
+    ``inputs_digest`` is a string (for example from ``input_files_digest``) or
+    a scalar column computed over the inputs (``fingerprint``).
+    """
     spark = df.sparkSession
-    digest = spark.range(1).select(inputs_digest.alias("d")).first().d
+    if isinstance(inputs_digest, Column):
+        inputs_digest = spark.range(1).select(inputs_digest.alias("d")).first().d
+    digest = inputs_digest
     current = current_version(spark, table_root)
     if current is not None and current[1] == digest:
         return spark.read.parquet(current[0])

@@ -29,3 +29,13 @@ def test_order_upsert_rerun_is_a_no_op(spark, data_root):
     second = jobs.order_upsert(spark, base)
     assert current_version(spark, table_root(spark, "orders_merged")) == version
     assert first.count() == second.count()
+
+
+def test_input_files_digest(spark, data_root):
+    from cartwheel.sinks import input_files_digest
+
+    a = spark.read.parquet(os.path.join(data_root, "sf0.001", "order_docs.parquet"))
+    b = spark.read.parquet(os.path.join(data_root, "sf0.01", "order_docs.parquet"))
+    assert input_files_digest(a) == input_files_digest(a.select("OrderID"))
+    assert input_files_digest(a) != input_files_digest(b)
+    assert input_files_digest(spark.createDataFrame([(1,)], "x int")) is None
