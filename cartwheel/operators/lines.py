@@ -1,8 +1,9 @@
 """Flattening nested orders into lines and price entries.
 
-All generators here are inner: a null or empty collection yields no rows.  They
-are single ``Generate`` nodes in the plan, fused into the scan's whole-stage
-code generation, so flattening needs no shuffle.
+Generators are inner (a null or empty collection yields no rows) except in
+``costed_rows``, which keeps one row for an order row without lines.  Each is a
+single ``Generate`` node in the plan, fused into the scan's whole-stage code
+generation, so flattening needs no shuffle.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,9 +16,6 @@ from cartwheel.functions.cost import line_cost
 
 CostRule = Callable[[Column, Column], Column]
 
-LINE_COLUMNS = ["pos", "Product", "Quantity", "Price"]
-
-
 def unit_price(price_map: Column, product: Column) -> Column:
     """The map value whose key equals ``product`` exactly; null when absent.
 

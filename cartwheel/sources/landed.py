@@ -16,6 +16,8 @@ All of this is per-file projection and generation: files are parsed in
 parallel with no shuffle, and no file passes through the driver.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,23 +75,24 @@ _NON_TEXT_PROBES = [
 _JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
-def _holds_non_text(text: Column) -> Column:
-    """True when a text field, or an element of Products, is not a JSON string.
+def _non_text_fields(text: Column) -> dict[str, Column]:
+    """Per field, whether a declared text value (or a product) is not a JSON string.
 
     Spark's parser turns any token into text for a string field.  A text field
     is not a string when it also parses as a number, boolean, object or array.
     A product list is not all strings when its raw JSON, without string
     literals, nulls, commas and white space, is anything but ``[]``.
     """
-    text_field = F.lit(False)
-    for probe in _NON_TEXT_PROBES:
-        parsed = F.from_json(text, probe, {"mode": "PERMISSIVE"})
-        for field in _TEXT_FIELDS:
-            text_field = text_field | parsed[field].isNotNull()
+    gate = text.rlike(_MAYBE_NOT_TEXT)
+    probes = [F.from_json(text, probe, {"mode": "PERMISSIVE"}) for probe in _NON_TEXT_PROBES]
+    flags = {}
+    for field in _TEXT_FIELDS:
+        parses_otherwise = reduce(lambda a, b: a | b, [p[field].isNotNull() for p in probes])
+        flags[field] = F.when(gate, parses_otherwise).otherwise(F.lit(False))
     products = F.get_json_object(text, "$.Products")
     leftover = F.regexp_replace(F.regexp_replace(products, _JSON_STRING, ""), r"null|[\s,]", "")
-    product_element = F.coalesce(leftover != F.lit("[]"), F.lit(False))
-    return product_element | F.when(text.rlike(_MAYBE_NOT_TEXT), text_field).otherwise(F.lit(False))
+    flags["Products"] = F.coalesce(leftover != F.lit("[]"), F.lit(False))
+    return flags
 
 
 def parse_order_records(texts: DataFrame) -> DataFrame:
@@ -100,20 +103,30 @@ def parse_order_records(texts: DataFrame) -> DataFrame:
     A repeated ``PriceMap`` key keeps its first value.
     """
     parsed = texts.withColumn("_parsed", F.from_json("text", _PARSE_SCHEMA, _PARSE_OPTIONS))
+    not_text = {name: F.coalesce(flag, F.lit(False)) for name, flag in _non_text_fields(F.col("text")).items()}
+    parsed = parsed.select("*", *[flag.alias(f"_not_text_{name}") for name, flag in not_text.items()])
     is_object = F.col("text").rlike(r"^\s*\{")
+    mistyped = reduce(lambda a, b: a | b, [F.col(f"_not_text_{name}") for name in not_text])
     corrupt = (
         ~F.col("file_ok")
         | F.col("text").isNull()
         | ~is_object
         | F.col("_parsed").isNull()
         | F.col(f"_parsed.{CORRUPT_FIELD}").isNotNull()
-        | _holds_non_text(F.col("text"))
+        | mistyped
     )
-    fields = [F.col(f"_parsed.{name}").alias(name) for name in ORDER_FIELDS if name != "PriceMap"]
+
+    def field(name: str) -> Column:
+        value = F.col(f"_parsed.{name}")
+        if name == "PriceMap":
+            value = first_entry_map(value)
+        if name in not_text:
+            value = F.when(~F.col(f"_not_text_{name}"), value)
+        return value.alias(name)
+
     return parsed.select(
-        *[c for c in texts.columns],
-        *fields,
-        first_entry_map(F.col("_parsed.PriceMap")).alias("PriceMap"),
+        *texts.columns,
+        *[field(name) for name in ORDER_FIELDS],
         F.coalesce(corrupt, F.lit(True)).alias("corrupt"),
     ).withColumn("valid", ~F.col("corrupt"))
 

@@ -271,3 +271,11 @@ def test_values_that_are_not_text_make_records_invalid(spark):
     valid, _ = landing.order_files_ingest(files)
     assert spark_valid_records(valid) == brute_valid_records([("n.jsonl", "json_lines", body)])
     assert valid.count() == 5
+
+
+def test_typed_scan_nulls_only_the_mistyped_field(spark):
+    body = '{"OrderID": 12, "CustomerID": "C1", "Products": ["P1", 2], "OrderDate": "2025-01-01"}\n'
+    files = spark.createDataFrame([("m.jsonl", "json_lines", T0, body)], ORDER_FILE_SCHEMA)
+    (row,) = landing.json_typed_scan(files).collect()
+    assert row.corrupt and row.OrderID is None and row.Products is None
+    assert (row.CustomerID, row.OrderDate) == ("C1", "2025-01-01")
