@@ -398,3 +398,16 @@ def category_from_name(spark: SparkSession, base_dir: str) -> DataFrame:
 def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five unbought products per customer from implicit-feedback ALS."""
     return learning.product_recommendations(load_orders(spark, base_dir))
+
+
+# Quarantine views of the landed-file ingest.
+
+
+def order_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed order records that did not load, with file, record index, reason and raw text."""
+    return landing.order_files_ingest(load_order_files(spark, base_dir))[1]
+
+
+def catalog_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed catalog lines that did not load, with file, line number and raw text."""
+    return landing.catalog_files_ingest(load_catalog_files(spark, base_dir))[1]
