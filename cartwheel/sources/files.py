@@ -99,3 +99,34 @@ def json_roundtrip(orders: DataFrame, folder: str) -> tuple[DataFrame, DataFrame
     write_json_lines(orders, lines_path)
     write_json_arrays(orders, arrays_path)
     return typed_orders_with_flag(spark, arrays_path, multiline=True), typed_orders_with_flag(spark, lines_path, multiline=False)
+
+
+def _json_records(texts: DataFrame) -> DataFrame:
+    """One row per JSON record: a text holding an array gives a row per element."""
+    stripped = F.trim(F.col("value"))
+    elements = F.when(stripped.startswith("["), F.from_json("value", "array<string>")).otherwise(F.array(F.col("value")))
+    return texts.where(~F.col("value").rlike(r"^\s*$")).select(F.explode_outer(elements).alias("record"), F.col("value").alias("_raw"))
+
+
+def read_json_inferred(spark: SparkSession, path: str, *, multiline: bool) -> DataFrame:
+    """Read JSON records and type them with a schema inferred from all of them.
+
+    Each record is parsed to a VARIANT and the schema is the merge of every
+    record's schema (``schema_of_variant_agg``, one aggregate). Unlike the
+    JSON reader's inference, names are case sensitive, so keys differing only
+    in case stay separate fields. A record that does not parse (bad syntax, or
+    a key repeated within one object) gives nulls and keeps its text in
+    ``_corrupt_record``. As with any inference, every distinct object key
+    becomes a field, so price maps turn into wide structs.
+    """
+    texts = spark.read.option("recursiveFileLookup", True).text(path, wholetext=multiline)
+    records = _json_records(texts).withColumn("_v", F.try_parse_json("record"))
+    inferred = records.select(F.schema_of_variant_agg("_v")).first()[0]
+    if inferred is None or not inferred.startswith("OBJECT<"):
+        return records.select(F.col("record").alias(CORRUPT_COLUMN))
+    struct_type = "STRUCT<" + inferred[len("OBJECT<"):].replace("OBJECT<", "STRUCT<")
+    typed = records.select(
+        F.try_variant_get("_v", "$", struct_type).alias("_typed"),
+        F.when(F.col("_v").isNull(), F.coalesce(F.col("record"), F.col("_raw"))).alias(CORRUPT_COLUMN),
+    )
+    return typed.select("_typed.*", CORRUPT_COLUMN)

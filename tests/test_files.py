@@ -60,3 +60,26 @@ def test_json_lines_read_as_one_document_keeps_only_the_first_record(spark):
         fh.write('{"OrderID": "O1"}\n{"OrderID": "O2"}\n{"OrderID": "O3"}\n')
     assert sorted(r.OrderID for r in files.read_json_lines(spark, folder, ORDER_SCHEMA).collect()) == ["O1", "O2", "O3"]
     assert [r.OrderID for r in files.read_json_documents(spark, folder, ORDER_SCHEMA).collect()] == ["O1"]
+
+
+def test_inferred_read_keeps_case_variant_keys_and_sets_aside_repeated_ones(spark):
+    # Made-up files: a repeated key, case-variant keys, a one-line array, a cut-off record.
+    lines = tempfile.mkdtemp(prefix="infer-lines-")
+    with open(os.path.join(lines, "a.jsonl"), "w") as fh:
+        fh.write('{"OrderID":"a","PriceMap":{"P1":1,"P1":2}}\n{"OrderID":"b","PriceMap":{"P1":1,"p1":2}}\n\n')
+        fh.write('[{"OrderID":"c"},{"OrderID":"d"}]\n{"OrderID": "e", "Products": ["x"\n')
+    df = files.read_json_inferred(spark, lines, multiline=False)
+    got = {r.OrderID: r for r in df.collect() if r.OrderID}
+    assert sorted(got) == ["b", "c", "d"]
+    assert (got["b"].PriceMap.P1, got["b"].PriceMap.p1) == (1, 2)
+    assert df.where(F.col("_corrupt_record").isNotNull()).collect()[0] is not None
+    assert len([r for r in df.collect() if r._corrupt_record is not None]) == 2
+
+    pretty = tempfile.mkdtemp(prefix="infer-pretty-")
+    with open(os.path.join(pretty, "p.json"), "w") as fh:
+        fh.write('[\n {\n  "OrderID": "x",\n  "Quantities": [1, 2]\n },\n {"OrderID": "y"}\n]\n')
+    with open(os.path.join(pretty, "q.json"), "w") as fh:
+        fh.write('[\n {\n  "OrderID": "z",\n')
+    rows_back = files.read_json_inferred(spark, pretty, multiline=True).collect()
+    assert sorted(r.OrderID for r in rows_back if r.OrderID) == ["x", "y"]
+    assert [r for r in rows_back if r.OrderID is None][0]._corrupt_record.startswith("[")
