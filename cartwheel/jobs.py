@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.sinks import fingerprint, input_files_digest, new_table_path, publish, publish_version, table_root
 from cartwheel.sources import files
+from cartwheel.sources import landed as landed_records
 from cartwheel.sources.schemas import ORDER_FIELDS
 from cartwheel.sources.flat import catalog_from_parts, nest_orders
 from cartwheel.sources.tables import load_catalog, load_catalog_files, load_order_files, load_orders, load_table
@@ -380,6 +381,23 @@ def association_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 # JSON files.
 
 
+def json_lines_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed JSON Lines and one-line array files, typed by a schema inferred from the data."""
+    landed_files = load_order_files(spark, base_dir).where(F.col("layout").isin("json_lines", "json_one_line"))
+    return _inferred_records(landed_files)
+
+
+def json_multiline_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed pretty-printed JSON files, one document each, typed by an inferred schema."""
+    landed_files = load_order_files(spark, base_dir).where(F.col("layout") == "json_pretty")
+    return _inferred_records(landed_files)
+
+
+def _inferred_records(landed_files: DataFrame) -> DataFrame:
+    texts = landed_records.order_record_texts(landed_files)
+    return files.infer_json_records(texts.select(F.col("text").alias("record"), F.col("text").alias("_raw")))
+
+
 def orders_json_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the orders as JSON Lines and pretty arrays, read the arrays back typed."""
     folder = new_table_path(spark, "orders_json")

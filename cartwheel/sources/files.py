@@ -108,25 +108,33 @@ def _json_records(texts: DataFrame) -> DataFrame:
     return texts.where(~F.col("value").rlike(r"^\s*$")).select(F.explode_outer(elements).alias("record"), F.col("value").alias("_raw"))
 
 
-def read_json_inferred(spark: SparkSession, path: str, *, multiline: bool) -> DataFrame:
-    """Read JSON records and type them with a schema inferred from all of them.
+def infer_json_records(records: DataFrame, record: str = "record", raw: str = "_raw") -> DataFrame:
+    """Type JSON record texts with a schema inferred from all of them.
 
     Each record is parsed to a VARIANT and the schema is the merge of every
     record's schema (``schema_of_variant_agg``, one aggregate). Unlike the
     JSON reader's inference, names are case sensitive, so keys differing only
     in case stay separate fields. A record that does not parse (bad syntax, or
-    a key repeated within one object) gives nulls and keeps its text in
+    a key repeated within one object) gives nulls and keeps its text (or, when
+    there is no record text, the ``raw`` text it came from) in
     ``_corrupt_record``. As with any inference, every distinct object key
     becomes a field, so price maps turn into wide structs.
     """
-    texts = spark.read.option("recursiveFileLookup", True).text(path, wholetext=multiline)
-    records = _json_records(texts).withColumn("_v", F.try_parse_json("record"))
-    inferred = records.select(F.schema_of_variant_agg("_v")).first()[0]
+    parsed = records.withColumn("_v", F.try_parse_json(record))
+    inferred = parsed.select(F.schema_of_variant_agg("_v")).first()[0]
+    corrupt = F.when(F.col("_v").isNull(), F.coalesce(F.col(record), F.col(raw))).alias(CORRUPT_COLUMN)
     if inferred is None or not inferred.startswith("OBJECT<"):
-        return records.select(F.col("record").alias(CORRUPT_COLUMN))
+        return parsed.select(corrupt)
     struct_type = "STRUCT<" + inferred[len("OBJECT<"):].replace("OBJECT<", "STRUCT<")
-    typed = records.select(
-        F.try_variant_get("_v", "$", struct_type).alias("_typed"),
-        F.when(F.col("_v").isNull(), F.coalesce(F.col("record"), F.col("_raw"))).alias(CORRUPT_COLUMN),
-    )
+    typed = parsed.select(F.try_variant_get("_v", "$", struct_type).alias("_typed"), corrupt)
     return typed.select("_typed.*", CORRUPT_COLUMN)
+
+
+def read_json_inferred(spark: SparkSession, path: str, *, multiline: bool) -> DataFrame:
+    """Read JSON files (lines, or one document per file) and infer their schema.
+
+    See ``infer_json_records``; a text holding an array gives a record per
+    element.
+    """
+    texts = spark.read.option("recursiveFileLookup", True).text(path, wholetext=multiline)
+    return infer_json_records(_json_records(texts))

@@ -44,21 +44,30 @@ def order_record_texts(files: DataFrame) -> DataFrame:
 
     Columns: path, layout, written_at, file_ok (false when an array body does
     not parse), rec (0-based record index in the file, null for an unparseable
-    file) and text (the raw record, null for an unparseable file).
+    file) and text (the raw record; the whole body for an unparseable file).
     """
     records = F.when(F.col("layout") == LAYOUT_JSON_LINES, _non_blank(F.split("body", "\n"))).otherwise(
         F.from_json("body", T.ArrayType(T.StringType()))
     )
-    staged = files.select("path", "layout", "written_at", records.alias("_records"))
+    staged = files.select(
+        "path",
+        "layout",
+        "written_at",
+        records.alias("_records"),
+        # The whole body travels only for a file that does not parse.
+        F.when(records.isNull(), F.col("body")).alias("_unparsed"),
+    )
     exploded = staged.select(
         "path",
         "layout",
         "written_at",
         F.col("_records").isNotNull().alias("file_ok"),
         F.posexplode_outer("_records").alias("rec", "text"),
+        "_unparsed",
     )
     # posexplode_outer keeps one row for an empty or unparseable file; only the latter is kept.
-    return exploded.where(F.col("rec").isNotNull() | ~F.col("file_ok"))
+    kept = exploded.where(F.col("rec").isNotNull() | ~F.col("file_ok"))
+    return kept.select("path", "layout", "written_at", "file_ok", "rec", F.coalesce("text", "_unparsed").alias("text"))
 
 
 _TEXT_FIELDS = ["OrderID", "CustomerID", "OrderDate"]

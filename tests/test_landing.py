@@ -279,3 +279,10 @@ def test_typed_scan_nulls_only_the_mistyped_field(spark):
     (row,) = landing.json_typed_scan(files).collect()
     assert row.corrupt and row.OrderID is None and row.Products is None
     assert (row.CustomerID, row.OrderDate) == ("C1", "2025-01-01")
+
+
+def test_unparseable_file_is_quarantined_whole(spark):
+    files = spark.createDataFrame(MADE_UP_FILES, ORDER_FILE_SCHEMA)
+    _, quarantine = landing.order_files_ingest(files)
+    (row,) = quarantine.where("reason = 'unparseable_file'").collect()
+    assert row.path == "c.json" and row.raw == MADE_UP_FILES[2][3] and row.rec is None
