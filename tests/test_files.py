@@ -16,6 +16,7 @@ def _multiset(df):
 
 def test_roundtrip_keeps_every_row(spark, data_root):
     orders = spark.read.parquet(os.path.join(data_root, "odd", "order_docs.parquet")).select(*ORDER_FIELDS)
+    # Made-up rows with trailing spaces, nulls, empty collections and non-ASCII text.
     edge = spark.createDataFrame(
         [("O1 ", "C1", ["P1", None], [1, None], {"P1": None, "P2": 5}, "2025-01-01"),
          (None, None, [], [], {}, None), ("Ö", "C2", None, None, None, " 2025/01/02 ")],
@@ -33,6 +34,7 @@ def test_roundtrip_keeps_every_row(spark, data_root):
 
 def test_layout_must_match(spark):
     folder = tempfile.mkdtemp(prefix="layouts-")
+    # A made-up pretty-printed file with one mistyped quantity.
     with open(os.path.join(folder, "pretty.json"), "w") as fh:
         fh.write('[\n  {\n    "OrderID": "O1",\n    "Quantities": [1]\n  },\n  {\n    "OrderID": "O2",\n    "Quantities": [1.5]\n  }\n]\n')
     typed = files.typed_orders_with_flag(spark, folder, multiline=True)

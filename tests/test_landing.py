@@ -164,6 +164,7 @@ def test_made_up_files(spark):
 
 
 def test_upsert_latest_landing_wins(spark):
+    # Made-up history rows and landed files.
     history = spark.createDataFrame(
         [("O1", "C1", ["P1"], [1], {"P1": 10}, "2025-01-01"), ("O1", "C1", ["P1"], [1], {"P1": 10}, "2025-01-01"),
          ("O2", "C2", ["P2"], [2], {"P2": 20}, "2025-01-02"), (None, "C3", ["P3"], [3], {"P3": 30}, "2025-01-03")],

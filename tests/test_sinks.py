@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 def test_publish_version_skips_unchanged_inputs(spark):
     root = tempfile.mkdtemp(prefix="versions-") + "/t"
+    # Made-up rows.
     df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
     first = publish_version(df, root, F.lit("inputs-1"))
     path1 = current_version(spark, root)[0]
