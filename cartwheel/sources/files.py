@@ -138,3 +138,33 @@ def read_json_inferred(spark: SparkSession, path: str, *, multiline: bool) -> Da
     """
     texts = spark.read.option("recursiveFileLookup", True).text(path, wholetext=multiline)
     return infer_json_records(_json_records(texts))
+
+
+def combine_by_name(frames: list[DataFrame]) -> DataFrame:
+    """Union frames by column name; a column inferred with different types becomes text.
+
+    Separately inferred files can type one column differently (digits-only
+    ids as integers in one file, text in another); widening such a column to
+    text keeps every value as written instead of failing a cast.
+    """
+    types: dict[str, set[str]] = {}
+    for frame in frames:
+        for field in frame.schema.fields:
+            types.setdefault(field.name, set()).add(field.dataType.simpleString())
+    aligned = []
+    for frame in frames:
+        present = set(frame.columns)
+        aligned.append(
+            frame.select(
+                *[
+                    (F.col(name) if len(kinds) == 1 else F.col(name).cast("string")).alias(name)
+                    if name in present
+                    else F.lit(None).cast(next(iter(kinds)) if len(kinds) == 1 else "string").alias(name)
+                    for name, kinds in types.items()
+                ]
+            )
+        )
+    result = aligned[0]
+    for frame in aligned[1:]:
+        result = result.unionByName(frame)
+    return result

@@ -85,3 +85,10 @@ def test_inferred_read_keeps_case_variant_keys_and_sets_aside_repeated_ones(spar
     rows_back = files.read_json_inferred(spark, pretty, multiline=True).collect()
     assert sorted(r.OrderID for r in rows_back if r.OrderID) == ["x", "y"]
     assert [r for r in rows_back if r.OrderID is None][0]._corrupt_record.startswith("[")
+
+
+def test_combine_by_name_widens_conflicting_types_to_text(spark):
+    ints = spark.createDataFrame([(44, "a")], "ProductID bigint, ProductName string")
+    texts = spark.createDataFrame([("P800003", "Toys")], "ProductID string, Category string")
+    rows_back = sorted(files.combine_by_name([ints, texts]).collect(), key=repr)
+    assert [tuple(r) for r in rows_back] == [("44", "a", None), ("P800003", None, "Toys")]
