@@ -1,4 +1,4 @@
-"""Every job runs on the smallest tables and returns its documented columns."""
+"""Every job runs to completion on the smallest tables and returns its documented columns."""
 
 import inspect
 import os
@@ -33,4 +33,5 @@ def test_job_runs(spark, data_root, name):
     df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
     if name in COLUMNS:
         assert df.columns == COLUMNS[name]
-    assert df.count() >= 0
+    # Materialise every column: a count alone may prune away the work that fails.
+    df.write.format("noop").mode("overwrite").save()
