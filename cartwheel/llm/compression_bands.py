@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.words import WordHashes, utf8, window_hashes
+from cartwheel.llm.words import utf8, window_hashes, word_hashes
 
 #: (shortest length in bytes, lowest ratio, highest ratio) of accepted text.
 BANDS = (
@@ -50,8 +50,11 @@ def _repeated_words(hashes: np.ndarray) -> int:
     windows = window_hashes(hashes, REPEAT_WINDOW)
     if len(windows) < 2:
         return 0
-    _, inverse, counts = np.unique(windows, return_inverse=True, return_counts=True)
-    repeated = counts[inverse] > 1
+    ordered = np.sort(windows)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(twice):
+        return 0
+    repeated = twice[np.searchsorted(twice, windows).clip(max=len(twice) - 1)] == windows
     edges = np.zeros(len(hashes) + 1, np.int64)
     edges[: len(windows)] += repeated
     edges[REPEAT_WINDOW : REPEAT_WINDOW + len(windows)] -= repeated
@@ -63,13 +66,13 @@ def _repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def judge_text(text: str | None, known: WordHashes, compressor: zstandard.ZstdCompressor) -> tuple:
+def judge_text(text: str | None, compressor: zstandard.ZstdCompressor) -> tuple:
     """The values of ``VERDICT_DDL`` for one text."""
     text = text or ""
     data = utf8(text)
-    words = data.split()
+    words = word_hashes(data)
     word_chars = len(text) - sum(map(text.count, SPACES))
-    repeated = _repeated_words(known.of(words))
+    repeated = _repeated_words(words)
     base_failed = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * len(words)
     ratio = len(compressor.compress(data)) / max(1, len(data))
     bad_bytes = 0
@@ -88,10 +91,10 @@ def text_verdict(text: Column) -> Column:
 
     @F.pandas_udf(VERDICT_DDL)
     def verdict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known, compressor = WordHashes(), zstandard.ZstdCompressor(level=3)
+        compressor = zstandard.ZstdCompressor(level=3)
         names = [field.split()[0] for field in VERDICT_DDL.split(", ")]
         for texts in batches:
-            yield pd.DataFrame([judge_text(text, known, compressor) for text in texts], columns=names)
+            yield pd.DataFrame([judge_text(text, compressor) for text in texts], columns=names)
 
     return verdict(text)
 

@@ -7,7 +7,7 @@ row per input row unless it says otherwise.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import best_fit_packing, compression_bands, hash_mix, line_quality, prefix_join, pstable_neighbours, url_models, wrapper_extraction
+from cartwheel.llm import best_fit_packing, compression_bands, context_mixing, hash_mix, line_quality, prefix_join, pstable_neighbours, url_models, wrapper_extraction
 from cartwheel.sources.tables import load_table
 
 #: Sites and sections with a known verdict; the longest fitting rule counts.
@@ -75,3 +75,8 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     model = line_quality.train_line_model(docs, training_labels(spark, base_dir))
     scored = docs.select("doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), line_quality.quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= line_quality.MIN_SCORE).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language-model score of every document; every seventh document is held out."""
+    return context_mixing.scored_documents(load_table(spark, base_dir, "documents"), fold(F.col("doc_id"), 7) == 2)

@@ -28,7 +28,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cartwheel.llm.components import connected_components
-from cartwheel.llm.words import WordHashes, shingle_set, utf8
+from cartwheel.llm.words import shingle_set, utf8
 from cartwheel.sinks import materialize
 
 MIN_PERCENT = 75
@@ -54,32 +54,37 @@ def shingle_class(text: Column) -> Column:
 
     @F.pandas_udf("n_shingles long, node long")
     def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known = WordHashes()
         for texts in batches:
-            sets = [shingle_set(utf8(text), known) for text in texts]
+            sets = [shingle_set(utf8(text)) for text in texts]
             nodes = pd.array([_set_id(s) if len(s) else None for s in sets], "Int64")
             yield pd.DataFrame({"n_shingles": [len(s) for s in sets], "node": nodes})
 
     return described(text)
 
 
-def _distinct_sets(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, bytes, np.ndarray]]:
-    """(node, text, shingles) of each shingle set when it first appears in a partition."""
-    known, seen = WordHashes(), set()
+def _distinct_sets(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, np.ndarray]]:
+    """(node, shingles) of each shingle set when it first appears in a partition."""
+    seen = set()
     for batch in batches:
         for text in batch["text"]:
-            data = utf8(text)
-            shingles = shingle_set(data, known)
+            shingles = shingle_set(utf8(text))
             node = _set_id(shingles) if len(shingles) else None
             if node is not None and node not in seen:
                 seen.add(node)
-                yield node, data, shingles
+                yield node, shingles
 
 
 def _counters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     counts = np.zeros(1 << COUNTER_BITS, np.uint32)
-    for _, _, shingles in _distinct_sets(batches):
-        np.add.at(counts, (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), 1)
+    waiting, held = [], 0
+    for _, shingles in _distinct_sets(batches):
+        waiting.append((shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64))
+        held += len(shingles)
+        if held > 1 << COUNTER_BITS:
+            counts += np.bincount(np.concatenate(waiting), minlength=len(counts)).astype(np.uint32)
+            waiting, held = [], 0
+    if waiting:
+        counts += np.bincount(np.concatenate(waiting), minlength=len(counts)).astype(np.uint32)
     if counts.any():
         yield pd.DataFrame({"block": range(COUNTER_BLOCKS), "counts": [part.tobytes() for part in np.split(counts, COUNTER_BLOCKS)]})
 
@@ -126,7 +131,7 @@ def prefix_tokens(texts: DataFrame, ranks: np.ndarray) -> DataFrame:
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts, held = [], 0
-        for node, _, shingles in _distinct_sets(batches):
+        for node, shingles in _distinct_sets(batches):
             prefix, demand = choose_prefix(shingles, shared.value)
             parts.append((prefix.view(np.int64), node, demand, len(shingles)))
             held += len(prefix)
@@ -159,11 +164,11 @@ def similar(left: np.ndarray, right: np.ndarray) -> bool:
 
 
 def _verify(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    known, unpack = WordHashes(), zstandard.ZstdDecompressor()
+    unpack = zstandard.ZstdDecompressor()
 
     @lru_cache(maxsize=64)
     def shingles(packed: bytes) -> np.ndarray:
-        return shingle_set(unpack.decompress(packed), known)
+        return shingle_set(unpack.decompress(packed))
 
     for left, right in batches:
         yield pd.Series([similar(shingles(a), shingles(b)) for a, b in zip(left, right)], dtype=bool)

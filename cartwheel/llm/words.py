@@ -1,39 +1,82 @@
 """Words, word hashes and word shingles of a text, for code running inside Python tasks.
 
 A word is a maximal run of characters other than space, tab, line feed,
-vertical tab, form feed and carriage return.  Those six are exactly the bytes
-``bytes.split()`` splits on, and all are ASCII, so texts are handled as UTF-8.
+vertical tab, form feed and carriage return.  All six are ASCII, so texts are
+handled as UTF-8 bytes.
+
+Word hashes come from running sums: with one random value per byte and a power
+of an odd number per position, the sum over a word, divided by the power at its
+start, depends on the word alone.  Array operations so hash all words at once.
 """
 
+import re
+
 import numpy as np
-import xxhash
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SHINGLE_WORDS = 5
 
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+_SPACE_BYTES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_PIECE = 1 << 20
+
+_BASE = 0x5851F42D4C957F2D
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(29)
 
-
-class WordHashes(dict):
-    """64-bit word hashes, remembered up to a bounded number of words."""
-
-    MAX_WORDS = 500_000
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.MAX_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+_FOLDED_VALUES = _VALUES.copy()
+_FOLDED_VALUES[65:91] = _VALUES[97:123]
 
 
 def utf8(text: str | None) -> bytes:
     return b"" if text is None else text.encode("utf-8", "replace")
 
 
+class _Powers:
+    """Powers of ``_BASE`` and of its inverse modulo 2**64, as many as needed so far."""
+
+    up = down = np.ones(1, np.uint64)
+
+    @classmethod
+    def of(cls, count: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(cls.up) < count:
+            size = 1 << count.bit_length()
+            cls.up, cls.down = (np.cumprod(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)]) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+        return cls.up, cls.down
+
+
+def word_hashes(data: bytes, fold_case: bool = False) -> np.ndarray:
+    """A 64-bit hash of each word in order; with ``fold_case``, A-Z count as a-z."""
+    if len(data) > _PIECE:
+        cut = _SPACE.search(data, _PIECE)
+        if cut:
+            return np.concatenate([word_hashes(data[: cut.start()], fold_case), word_hashes(data[cut.end() :], fold_case)])
+    codes = np.frombuffer(data, np.uint8)
+    outside = np.ones(len(codes) + 2, bool)
+    outside[1:-1] = _SPACE_BYTES[codes]
+    edges = np.flatnonzero(outside[1:] != outside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    up, down = _Powers.of(len(codes) + 1)
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum((_FOLDED_VALUES if fold_case else _VALUES)[codes] * up[: len(codes)], out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * down[starts]
+    hashes ^= hashes >> _SHIFT
+    return hashes * _MULTIPLIER + (ends - starts).astype(np.uint64)
+
+
+def running_hash(codes: np.ndarray, breaks: np.ndarray) -> np.ndarray:
+    """Before each byte, a hash of the bytes since the last break."""
+    count = len(codes)
+    up, down = _Powers.of(count + 1)
+    sums = np.zeros(count + 1, np.uint64)
+    np.cumsum(_VALUES[codes] * up[:count], out=sums[1:])
+    start = np.zeros(count + 1, np.int64)
+    start[1:] = np.where(breaks, np.arange(1, count + 1), 0)
+    start = np.maximum.accumulate(start)[:count]
+    return (sums[:count] - sums[start]) * down[start]
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """One hash per window of ``size`` consecutive words, depending on their order."""
     count = len(hashes) - size + 1
@@ -48,13 +91,15 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mixed * _MULTIPLIER
 
 
-def shingle_set(text: bytes, known: WordHashes) -> np.ndarray:
+def shingle_set(data: bytes) -> np.ndarray:
     """Sorted distinct hashes of the text's 5-word shingles, with A-Z lower-cased.
 
     A text of one to four words has one shingle, its whole word sequence; a
     text without words has none.
     """
-    words = text.lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    return np.unique(window_hashes(known.of(words), min(SHINGLE_WORDS, len(words))))
+    words = word_hashes(data, fold_case=True)
+    if not len(words):
+        return words
+    shingles = window_hashes(words, min(SHINGLE_WORDS, len(words)))
+    shingles.sort()
+    return shingles[np.r_[True, shingles[1:] != shingles[:-1]]]
