@@ -1,0 +1,19 @@
+"""Bounding the rows that Python tasks hold at a time."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1_000) -> Iterator[None]:
+    """Run the enclosed jobs with fewer rows a batch: documents are long, and some are very long."""
+    before = spark.conf.get(ROWS)
+    spark.conf.set(ROWS, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(ROWS, before)

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from cartwheel.llm.batches import small_batches
 from cartwheel.llm.components import connected_components
 from cartwheel.llm.words import shingle_set, utf8
 from cartwheel.sinks import materialize
@@ -80,7 +81,7 @@ def _counters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for _, shingles in _distinct_sets(batches):
         waiting.append((shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64))
         held += len(shingles)
-        if held > 1 << COUNTER_BITS:
+        if held > 1 << (COUNTER_BITS - 1):
             counts += np.bincount(np.concatenate(waiting), minlength=len(counts)).astype(np.uint32)
             waiting, held = [], 0
     if waiting:
@@ -264,7 +265,8 @@ def near_duplicate_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Texts without words have no shingles and link with nothing; a null id is
     never the smallest while its group holds another.
     """
-    described, groups = _grouped(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    with small_batches(docs.sparkSession):
+        described, groups = _grouped(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
     joined = described.join(groups, "node", "left")
     return joined.select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
 
@@ -274,7 +276,8 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     The row with the group's smallest id stays.  Texts without words all stay.
     """
-    _, groups = _grouped(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    with small_batches(docs.sparkSession):
+        _, groups = _grouped(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
     keepers = groups.where("keeper").select(F.col("node").alias("_keeper"), F.col("component_id").alias("_lowest"))
     rows = docs.withColumn("_node", shingle_class(F.col(text_col))["node"])
     kept = rows.join(keepers, (F.col("_node") == F.col("_keeper")) & F.col(id_col).eqNullSafe(F.col("_lowest"))).dropDuplicates(["_node"])
