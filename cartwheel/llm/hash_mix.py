@@ -90,7 +90,7 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
         cut = (
             sums.withColumn("upto", F.sum("bucket_size").over(running))
             .alias("b")
-            .join(state.alias("s"), F.col("b.source").eqNullSafe(F.col("s.source")))
+            .join(state.select("source", "left").alias("s"), F.col("b.source").eqNullSafe(F.col("s.source")))
             .where(F.col("upto") > F.col("left"))
             .groupBy(F.col("s.source").alias("source"))
             .agg(F.min(F.struct("bucket", (F.col("upto") - F.col("bucket_size")).alias("taken"), "bucket_size", "docs")).alias("cut"))
