@@ -278,8 +278,8 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     with small_batches(docs.sparkSession):
         _, groups = _grouped(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    keepers = groups.where("keeper").select(F.col("node").alias("_keeper"), F.col("component_id").alias("_lowest"))
-    rows = docs.withColumn("_node", shingle_class(F.col(text_col))["node"])
-    kept = rows.join(keepers, (F.col("_node") == F.col("_keeper")) & F.col(id_col).eqNullSafe(F.col("_lowest"))).dropDuplicates(["_node"])
-    columns = [F.col(f"`{name}`") for name in docs.columns]
-    return kept.select(columns).union(rows.where("_node is null").select(columns))
+        keepers = groups.where("keeper").select(F.col("node").alias("_keeper"), F.col("component_id").alias("_lowest"))
+        rows = docs.withColumn("_node", shingle_class(F.col(text_col))["node"])
+        kept = rows.join(keepers, (F.col("_node") == F.col("_keeper")) & F.col(id_col).eqNullSafe(F.col("_lowest"))).dropDuplicates(["_node"])
+        columns = [F.col(f"`{name}`") for name in docs.columns]
+        return materialize(kept.select(columns).union(rows.where("_node is null").select(columns)), "distinct_documents")
