@@ -8,7 +8,7 @@ day of the proleptic Gregorian calendar.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DAY_FORMAT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DAY_FORMAT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def well_formed_day(text: Column) -> Column:

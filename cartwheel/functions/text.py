@@ -19,4 +19,4 @@ def nfc(text: pd.Series) -> pd.Series:
 
 def normalize_category(category: Column) -> Column:
     """NFC, then leading and trailing white space removed, then lower case."""
-    return F.lower(F.regexp_replace(nfc(category), r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(nfc(category), r"(?U)^\s+|\s+$", ""))

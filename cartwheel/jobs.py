@@ -303,7 +303,7 @@ def order_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     orders, files = load_orders(spark, base_dir), load_order_files(spark, base_dir)
     digest = input_files_digest(orders, files) or F.concat_ws(
-        "|", fingerprint(orders.select(F.to_json(F.struct("*")).alias("r")), "r"), fingerprint(files, "path", "body")
+        "|", fingerprint(orders.select(F.to_json(F.struct("*")).alias("r")), "r"), fingerprint(files, "path", "layout", "written_at", "body")
     )
     return publish_version(landing.order_upsert(orders, files), table_root(spark, "orders_merged"), digest)
 
@@ -322,7 +322,7 @@ def catalog_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     catalog, files = load_catalog(spark, base_dir), load_catalog_files(spark, base_dir)
     digest = input_files_digest(catalog, files) or F.concat_ws(
-        "|", fingerprint(catalog, "ProductID", "ProductName", "Category"), fingerprint(files, "path", "body")
+        "|", fingerprint(catalog, "ProductID", "ProductName", "Category"), fingerprint(files, "path", "written_at", "body")
     )
     return publish_version(landing.catalog_upsert(catalog, files), table_root(spark, "catalog_merged"), digest)
 
@@ -398,10 +398,17 @@ def _inferred_records(landed_files: DataFrame) -> DataFrame:
 
 
 def orders_json_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the orders as JSON Lines and pretty arrays, read the arrays back typed."""
+    """Write the orders as JSON Lines and pretty arrays, read both back typed and compare them.
+
+    Returns the rows read from the arrays; fails when the two differ.
+    """
     folder = new_table_path(spark, "orders_json")
-    pretty, _ = files.json_roundtrip(load_orders(spark, base_dir).select(*ORDER_FIELDS), folder)
-    return pretty.select(*ORDER_FIELDS)
+    pretty, lines = (back.select(*ORDER_FIELDS) for back in files.json_roundtrip(load_orders(spark, base_dir).select(*ORDER_FIELDS), folder))
+    digests = [fingerprint(back.select(F.to_json(F.struct("*")).alias("row")), "row").alias(name) for name, back in (("pretty", pretty), ("lines", lines))]
+    found = spark.range(1).select(*digests).first()
+    if found.pretty != found.lines:
+        raise ValueError(f"JSON Lines and JSON arrays under {folder} hold different orders")
+    return pretty
 
 
 # Learned fills and recommendations.

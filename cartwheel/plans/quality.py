@@ -118,7 +118,7 @@ def unknown_product_lines(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     ids = _catalog_ids(catalog)
     lines = order_lines(orders, keep=("OrderID",), cost=None).where(F.col("Product").isNotNull())
     unknown = lines.join(ids, lines["Product"] == ids["_catalog_id"], "left_anti")
-    cleaned = F.upper(F.regexp_replace("Product", r"^\s+|\s+$", ""))
+    cleaned = F.upper(F.regexp_replace("Product", r"(?U)^\s+|\s+$", ""))
     hinted = unknown.withColumn("_cleaned", cleaned)
     matched = hinted.join(ids, hinted["_cleaned"] == ids["_catalog_id"], "left")
     return matched.select("OrderID", "pos", "Product", F.col("_catalog_id").isNotNull().alias("NormalizedMatch"))

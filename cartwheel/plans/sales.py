@@ -33,9 +33,19 @@ def category_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy("Category").agg(F.sum("TotalCost").alias("CategoryTotal"))
 
 
+def category_totals_of(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Category totals of lines (``Product, TotalCost``).
+
+    Lines are summed per product first, so a popular or missing product reaches
+    the catalog join as one row.
+    """
+    products = lines.groupBy("Product").agg(F.sum("TotalCost").alias("TotalCost"))
+    return category_totals(with_catalog(products, catalog, columns=("Category",)))
+
+
 def category_sales(orders: DataFrame, catalog: DataFrame, cost: CostRule = line_cost) -> DataFrame:
     lines = order_lines(orders, keep=(), cost=cost)
-    return category_totals(with_catalog(lines.select("Product", "TotalCost"), catalog, columns=("Category",)))
+    return category_totals_of(lines, catalog)
 
 
 def deduped_lines(orders: DataFrame) -> DataFrame:
@@ -46,7 +56,7 @@ def deduped_lines(orders: DataFrame) -> DataFrame:
 
 def category_sales_deduped(orders: DataFrame, catalog: DataFrame, cost: CostRule = line_cost_zero_as_null) -> DataFrame:
     lines = deduped_lines(orders).withColumn("TotalCost", cost(F.col("Price"), F.col("Quantity")))
-    return category_totals(with_catalog(lines.select("Product", "TotalCost"), catalog, columns=("Category",)))
+    return category_totals_of(lines, catalog)
 
 
 def order_totals(orders: DataFrame) -> DataFrame:

@@ -58,20 +58,20 @@ def publish(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, new_table_path(df.sparkSession, name))
 
 
-def input_files_digest(*dfs: DataFrame) -> str:
-    """A digest of the files the given DataFrames read.
+def input_files_digest(*dfs: DataFrame) -> str | None:
+    """A digest of the files the given DataFrames read: path, size and time of change.
 
-    Tables are written as new files, never rewritten in place, so the file
-    listing identifies their contents; this reads no data.  Falls back to
-    ``None`` when an input is not read from files.
+    Spark adds these to every row as metadata, without reading any column, and
+    the digest is an aggregate over them.  ``None`` when an input is not read
+    from files.
     """
-    listing = []
+    found = []
     for df in dfs:
-        found = sorted(df.inputFiles())
-        if not found:
+        if not df.inputFiles():
             return None
-        listing.append("\n".join(found))
-    return hashlib.sha256("\n--\n".join(listing).encode()).hexdigest()
+        files = df.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        found.append(df.sparkSession.range(1).select(fingerprint(files, *files.columns).alias("d")).first().d)
+    return hashlib.sha256("\n".join(found).encode()).hexdigest()
 
 
 def fingerprint(df: DataFrame, *cols: str) -> Column:

@@ -10,7 +10,7 @@ inference costs an extra scan and turns a JSON object into a struct.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cartwheel.sources.schemas import ORDER_SCHEMA
 
@@ -60,6 +60,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.csv(path)
 
 
+def read_csv_variants(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """CSV folders with a header each, combined by column name.
+
+    A column that is inferred with different types is read again as text, so
+    its values stay as written: an id of digits keeps its leading zeros.
+    """
+    frames = [read_csv(spark, path) for path in paths]
+    kinds: dict[str, set[str]] = {}
+    for field in (field for frame in frames for field in frame.schema.fields):
+        kinds.setdefault(field.name, set()).add(field.dataType.simpleString())
+    schemas = [
+        StructType([StructField(f.name, f.dataType if len(kinds[f.name]) == 1 else StringType()) for f in frame.schema.fields]) for frame in frames
+    ]
+    return combine_by_name([read_csv(spark, path, schema) for path, schema in zip(paths, schemas)])
+
+
 def typed_orders_with_flag(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
     """Orders read with the declared schema, plus whether each record was corrupt."""
     schema = StructType(list(ORDER_SCHEMA.fields)).add(CORRUPT_COLUMN, "string")
@@ -112,15 +128,16 @@ def infer_json_records(records: DataFrame, record: str = "record", raw: str = "_
     """Type JSON record texts with a schema inferred from all of them.
 
     Each record is parsed to a VARIANT and the schema is the merge of every
-    record's schema (``schema_of_variant_agg``, one aggregate). Unlike the
+    object's schema (``schema_of_variant_agg``, one aggregate). Unlike the
     JSON reader's inference, names are case sensitive, so keys differing only
-    in case stay separate fields. A record that does not parse (bad syntax, or
-    a key repeated within one object) gives nulls and keeps its text (or, when
+    in case stay separate fields. A record that is no object or does not parse
+    (bad syntax, or a key repeated within one object) gives nulls and keeps its text (or, when
     there is no record text, the ``raw`` text it came from) in
     ``_corrupt_record``. As with any inference, every distinct object key
     becomes a field, so price maps turn into wide structs.
     """
-    parsed = records.withColumn("_v", F.try_parse_json(record))
+    value = F.try_parse_json(record)
+    parsed = records.withColumn("_v", F.when(F.schema_of_variant(value).startswith("OBJECT<"), value))
     inferred = parsed.select(F.schema_of_variant_agg("_v")).first()[0]
     corrupt = F.when(F.col("_v").isNull(), F.coalesce(F.col(record), F.col(raw))).alias(CORRUPT_COLUMN)
     if inferred is None or not inferred.startswith("OBJECT<"):

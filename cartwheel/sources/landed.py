@@ -47,7 +47,7 @@ def order_record_texts(files: DataFrame) -> DataFrame:
     file) and text (the raw record; the whole body for an unparseable file).
     """
     records = F.when(F.col("layout") == LAYOUT_JSON_LINES, _non_blank(F.split("body", "\n"))).otherwise(
-        F.from_json("body", T.ArrayType(T.StringType()))
+        F.when(is_one_json_value(F.col("body")), F.from_json("body", T.ArrayType(T.StringType()), _STRICT))
     )
     staged = files.select(
         "path",
@@ -70,10 +70,22 @@ def order_record_texts(files: DataFrame) -> DataFrame:
     return kept.select("path", "layout", "written_at", "file_ok", "rec", F.coalesce("text", "_unparsed").alias("text"))
 
 
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def is_one_json_value(text: Column) -> Column:
+    """Whether a text is exactly one standard JSON value.
+
+    Spark's parser stops after the first value and accepts single quotes and
+    ``NaN``.  Inside an array, text after the value breaks the parse or adds an
+    element; inside an object, so does a second value after a comma.
+    """
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType()), _STRICT)
+    member = F.from_json(F.concat(F.lit('{"r":'), text, F.lit("}")), T.StructType([T.StructField("r", T.StringType())]), _STRICT)
+    return F.coalesce((F.size(elements) == 1) & member["r"].isNotNull(), F.lit(False))
+
+
 _TEXT_FIELDS = ["OrderID", "CustomerID", "OrderDate"]
-# A text field whose value starts with something other than a quote or null.
-# A match only sends a record to the exact check below; it decides nothing.
-_MAYBE_NOT_TEXT = r'"(?:OrderID|CustomerID|OrderDate)"\s*+:\s*+[^"n\s]'
 # Schemas under which a value parses only if it is a number, a boolean, an
 # object or an array; a string value fails to parse and comes out null.
 _NON_TEXT_PROBES = [
@@ -92,12 +104,11 @@ def _non_text_fields(text: Column) -> dict[str, Column]:
     A product list is not all strings when its raw JSON, without string
     literals, nulls, commas and white space, is anything but ``[]``.
     """
-    gate = text.rlike(_MAYBE_NOT_TEXT)
     probes = [F.from_json(text, probe, {"mode": "PERMISSIVE"}) for probe in _NON_TEXT_PROBES]
     flags = {}
     for field in _TEXT_FIELDS:
         parses_otherwise = reduce(lambda a, b: a | b, [p[field].isNotNull() for p in probes])
-        flags[field] = F.when(gate, parses_otherwise).otherwise(F.lit(False))
+        flags[field] = parses_otherwise
     products = F.get_json_object(text, "$.Products")
     leftover = F.regexp_replace(F.regexp_replace(products, _JSON_STRING, ""), r"null|[\s,]", "")
     flags["Products"] = F.coalesce(leftover != F.lit("[]"), F.lit(False))
@@ -120,6 +131,7 @@ def parse_order_records(texts: DataFrame) -> DataFrame:
         ~F.col("file_ok")
         | F.col("text").isNull()
         | ~is_object
+        | ~is_one_json_value(F.col("text"))
         | F.col("_parsed").isNull()
         | F.col(f"_parsed.{CORRUPT_FIELD}").isNotNull()
         | mistyped

@@ -49,11 +49,11 @@ def test_layout_must_match(spark):
 
 def test_csv_inference(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
-    with open(os.path.join(folder, "people.csv"), "w") as fh:
-        fh.write("id,name,location\n1,Ram,Delhi\n007,Shyam,Mumbai")
+    with open(os.path.join(folder, "boats.csv"), "w") as fh:
+        fh.write("id,boat,harbour\n42,Petrel,Kiel\n0305,Skua,Oban\n")
     df = files.read_csv(spark, folder)
     assert dict(df.dtypes)["id"] == "int"
-    assert sorted(r.id for r in df.collect()) == [1, 7]
+    assert sorted(r.id for r in df.collect()) == [42, 305]
 
 
 def test_json_lines_read_as_one_document_keeps_only_the_first_record(spark):
@@ -92,3 +92,19 @@ def test_combine_by_name_widens_conflicting_types_to_text(spark):
     texts = spark.createDataFrame([("P800003", "Toys")], "ProductID string, Category string")
     rows_back = sorted(files.combine_by_name([ints, texts]).collect(), key=repr)
     assert [tuple(r) for r in rows_back] == [("44", "a", None), ("P800003", None, "Toys")]
+
+
+def test_one_stray_value_leaves_the_other_records_typed(spark):
+    # Made-up records: one is a bare number.
+    records = spark.createDataFrame([('{"OrderID":"a"}',), ("42",), ('{"OrderID":"b"}',)], "record string").withColumn("_raw", F.col("record"))
+    back = files.infer_json_records(records).collect()
+    assert sorted((r.OrderID or "", r._corrupt_record or "") for r in back) == [("", "42"), ("a", ""), ("b", "")]
+
+
+def test_csv_variants_keep_ids_as_written(spark):
+    folders = []
+    for name, text in (("a", "ProductID,ProductName\n000001,Dinghy\n"), ("b", "ProductName,ProductID\nSail,P800001\n")):
+        folders.append(tempfile.mkdtemp(prefix=f"variant-{name}-"))
+        with open(os.path.join(folders[-1], "x.csv"), "w") as fh:
+            fh.write(text)
+    assert sorted(r.ProductID for r in files.read_csv_variants(spark, folders).collect()) == ["000001", "P800001"]

@@ -7,17 +7,17 @@ from cartwheel.operators.lines import order_lines, price_cross_pairs, zipped_lin
 from cartwheel.plans import maps, sales
 from cartwheel.sources.schemas import CATALOG_SCHEMA, ORDER_SCHEMA
 
-# A three-order sample and its four-product catalog, made up for the tests.
+# A sample of three orders and four products, made up for the tests.
 SAMPLE = [
-    ("O001", "C001", ["P001", "P002", "P003"], [2, 1, 3], {"P001": 500, "P002": 300, "P003": 1500}, "2025-01-01"),
-    ("O002", "C002", ["P002", "P004"], [1, 2], {"P002": 300, "P004": 700}, "2025-01-02"),
-    ("O003", "C001", ["P003"], [1], {"P003": 1500}, "2025-01-03"),
+    ("A-17", "mira", ["tent", "stove"], [1, 4], {"tent": 900, "stove": 45}, "2024-05-11"),
+    ("A-18", "jonas", ["rope", "tent", "mug"], [3, 2, 10], {"rope": 60, "tent": 880, "mug": 7}, "2024-05-12"),
+    ("A-19", "mira", ["mug"], [12], {"mug": 8}, "2024-06-02"),
 ]
 SAMPLE_CATALOG = [
-    ("P001", "Laptop", "Electronics"),
-    ("P002", "Smartphone", "Electronics"),
-    ("P003", "Desk", "Office Supplies"),
-    ("P004", "Chair", "Office Supplies"),
+    ("tent", "Dome tent", "Camping"),
+    ("stove", "Gas stove", "Camping"),
+    ("rope", "Climbing rope", "Climbing"),
+    ("mug", "Steel mug", "Kitchen"),
 ]
 
 # Made-up rows, one per edge case.
@@ -45,14 +45,14 @@ def _by_category(df):
 
 def test_sample_pipelines(spark):
     orders, catalog = _frames(spark, SAMPLE, SAMPLE_CATALOG)
-    want = {"Electronics": 1600, "Office Supplies": 7400}
+    want = {"Camping": 2840, "Climbing": 180, "Kitchen": 166}
     assert _by_category(sales.category_sales(orders, catalog)) == want
     assert _by_category(sales.category_sales_deduped(orders, catalog)) == want
     totals = {r.OrderID: r.OrderTotal for r in sales.high_value_orders(orders, catalog).collect()}
-    assert totals == {"O001": 5800, "O002": 1700, "O003": 1500}
-    assert sales.detailed_orders_flagged(orders, catalog).where(F.col("OrderTotal").isNull()).count() == 0
-    flags = {r.OrderID: r.ContainsProduct for r in maps.orders_containing_product(orders, "P003").collect()}
-    assert flags == {"O001": True, "O002": False, "O003": True}
+    assert totals == {"A-17": 1080, "A-18": 2010}
+    assert sales.detailed_orders_flagged(orders, catalog).where(F.col("OrderTotal").isNull()).count() == 1
+    flags = {r.OrderID: r.ContainsProduct for r in maps.orders_containing_product(orders, "tent").collect()}
+    assert flags == {"A-17": True, "A-18": True, "A-19": False}
     assert price_cross_pairs(orders).count() == 14
     assert zipped_lines(orders).count() == 6 and order_lines(orders).count() == 6
 
@@ -82,7 +82,7 @@ def test_cost_rules_and_python_udf(spark):
         return price * quantity if price is not None and quantity is not None else None
 
     orders, catalog = _frames(spark, SAMPLE, SAMPLE_CATALOG)
-    assert _by_category(sales.category_sales(orders, catalog, cost=python_cost)) == {"Electronics": 1600, "Office Supplies": 7400}
+    assert _by_category(sales.category_sales(orders, catalog, cost=python_cost)) == {"Camping": 2840, "Climbing": 180, "Kitchen": 166}
 
 
 def test_default_pipeline_has_no_python_evaluation(spark):

@@ -7,7 +7,10 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from cartwheel.plans import landing
+from cartwheel.sources import landed
 from cartwheel.sources.schemas import CATALOG_FILE_SCHEMA, ORDER_FILE_SCHEMA
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
@@ -287,3 +290,14 @@ def test_unparseable_file_is_quarantined_whole(spark):
     _, quarantine = landing.order_files_ingest(files)
     (row,) = quarantine.where("reason = 'unparseable_file'").collect()
     assert row.path == "c.json" and row.raw == MADE_UP_FILES[2][3] and row.rec is None
+
+
+def test_only_whole_standard_json_values_are_accepted(spark):
+    # Made-up records, most of them deliberately malformed.
+    bad = ['{"OrderID":"a"} xyz', '{"OrderID":"a"}{"OrderID":"b"}', "{'OrderID':'a'}", '{"Quantities":[NaN]}', '{"OrderID":"a"},"s":{}', '{"\\u004FrderID":7}']
+    good = ['{"OrderID":"a"}', ' {"OrderID":"a","Products":["x, y]}"]} ']
+    files = spark.createDataFrame([(f"f{i}", "json_lines", text) for i, text in enumerate(bad + good)], "path string, layout string, body string")
+    parsed = landed.parsed_order_files(files.withColumn("written_at", F.current_timestamp()))
+    assert {r.path for r in parsed.where("valid").collect()} == {f"f{i}" for i in range(len(bad), len(bad + good))}
+    array = spark.createDataFrame([("a", "json_one_line", '[{"OrderID":"a"}] junk')], "path string, layout string, body string")
+    assert landed.parsed_order_files(array.withColumn("written_at", F.current_timestamp())).where("valid").count() == 0
