@@ -22,7 +22,6 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -39,7 +38,6 @@ COUNTER_BLOCKS = 64
 
 SKETCH_DDL = "block int, counts binary"
 TOKENS_DDL = "token long, node long, demand int, size int"
-TEXTS_DDL = "node long, packed binary"
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -151,25 +149,15 @@ def _token_rows(parts: list) -> pd.DataFrame:
     return pd.DataFrame({"token": np.concatenate([part[0] for part in parts]), **columns})
 
 
-def _packed_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    compressor = zstandard.ZstdCompressor(level=3)
-    for batch in batches:
-        first = batch.drop_duplicates("node")
-        if not first.empty:
-            yield pd.DataFrame({"node": first["node"], "packed": [compressor.compress(utf8(text)) for text in first["text"]]})
-
-
 def similar(left: np.ndarray, right: np.ndarray) -> bool:
     shared = len(np.intersect1d(left, right, assume_unique=True))
     return 100 * shared >= MIN_PERCENT * (len(left) + len(right) - shared)
 
 
 def _verify(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    unpack = zstandard.ZstdDecompressor()
-
     @lru_cache(maxsize=64)
-    def shingles(packed: bytes) -> np.ndarray:
-        return shingle_set(unpack.decompress(packed))
+    def shingles(text: str) -> np.ndarray:
+        return shingle_set(utf8(text))
 
     for left, right in batches:
         yield pd.Series([similar(shingles(a), shingles(b)) for a, b in zip(left, right)], dtype=bool)
@@ -180,9 +168,9 @@ def verified_links(pairs: DataFrame, classified: DataFrame) -> DataFrame:
     pairs = materialize(pairs, "pairs")
     wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
     texts = classified.join(materialize(wanted, "wanted"), "node", "left_semi").select("node", "text")
-    # Copies of a text are equal sets: one packed text for each is enough.
-    packed = materialize(texts.mapInPandas(_packed_texts, TEXTS_DDL).groupBy("node").agg(F.min("packed").alias("packed")), "packed_texts")
-    both = pairs.join(packed.toDF("a", "left"), "a").join(packed.toDF("b", "right"), "b")
+    # Texts with equal sets stand for each other: one is enough.
+    texts = materialize(texts.groupBy("node").agg(F.min("text").alias("text")), "candidate_texts")
+    both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
     verified = F.pandas_udf(_verify, "boolean")
     return materialize(both.where(verified("left", "right")).select("a", "b"), "verified")
 
