@@ -70,7 +70,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 
 def _candidates(level: DataFrame, k: int) -> DataFrame:
-    """Candidate k-itemsets from frequent (k-1)-itemsets (sorted arrays).
+    """Candidate k-itemsets, k at least 3, from frequent (k-1)-itemsets (sorted arrays).
 
     Two itemsets sharing their first k-2 items join into one candidate; a
     candidate survives only if all its (k-1)-subsets are frequent.  This works
@@ -79,19 +79,14 @@ def _candidates(level: DataFrame, k: int) -> DataFrame:
     """
     a = level.select(F.col("Items").alias("a"))
     b = level.select(F.col("Items").alias("b"))
-    if k == 2:
-        joined = a.join(b, F.col("a")[0] < F.col("b")[0])
-    else:
-        joined = a.join(b, (F.slice("a", 1, k - 2) == F.slice("b", 1, k - 2)) & (F.col("a")[k - 2] < F.col("b")[k - 2]))
+    joined = a.join(b, (F.slice("a", 1, k - 2) == F.slice("b", 1, k - 2)) & (F.col("a")[k - 2] < F.col("b")[k - 2]))
     cands = joined.select(F.concat("a", F.slice("b", k - 1, 1)).alias("Items"))
-    if k > 2:
-        subsets = cands.select("Items", F.posexplode("Items").alias("_drop", "_x")).select(
-            "Items", F.filter("Items", lambda x, i: i != F.col("_drop")).alias("_sub")
-        )
-        known = level.select(F.col("Items").alias("_sub"))
-        covered = subsets.join(known, "_sub", "left_semi").groupBy("Items").agg(F.count(F.lit(1)).alias("_n"))
-        cands = covered.where(F.col("_n") == k).select("Items")
-    return cands
+    subsets = cands.select("Items", F.posexplode("Items").alias("_drop", "_x")).select(
+        "Items", F.filter("Items", lambda x, i: i != F.col("_drop")).alias("_sub")
+    )
+    known = level.select(F.col("Items").alias("_sub"))
+    covered = subsets.join(known, "_sub", "left_semi").groupBy("Items").agg(F.count(F.lit(1)).alias("_n"))
+    return covered.where(F.col("_n") == k).select("Items")
 
 
 def _anchored(cands: DataFrame, item_freq: DataFrame) -> DataFrame:
@@ -109,7 +104,8 @@ def frequent_itemsets(orders: DataFrame, min_support: float = MIN_SUPPORT) -> Da
     """All itemsets held by at least ``min_support`` of baskets (level-wise).
 
     Level 1 counts item occurrences.  Baskets are then reduced to their
-    frequent items.  Each later level joins every (basket, item) occurrence to
+    frequent items, and level 2 counts the pairs that baskets hold, each basket
+    giving the pairs of its own frequent items.  Each later level joins every (basket, item) occurrence to
     the candidates anchored on that item (their least frequent member), an
     equi-join, and keeps a candidate when the basket holds each of its other
     k-1 items (plain ``array_contains`` tests, kept in generated code); counts
@@ -132,9 +128,13 @@ def frequent_itemsets(orders: DataFrame, min_support: float = MIN_SUPPORT) -> Da
     levels = [level]
     k = 2
     while True:
-        cands = _anchored(_candidates(level, k), item_freq)
-        held = [F.array_contains("_items", F.col("_others")[j]) for j in range(k - 1)]
-        hits = anchors.join(cands, "_anchor").where(reduce(lambda a, b: a & b, held))
+        if k == 2:
+            pairs = anchors.select("_anchor", F.explode("_items").alias("_other")).where("_anchor < _other")
+            hits = pairs.select(F.array("_anchor", "_other").alias("Items"))
+        else:
+            cands = _anchored(_candidates(level, k), item_freq)
+            held = [F.array_contains("_items", F.col("_others")[j]) for j in range(k - 1)]
+            hits = anchors.join(cands, "_anchor").where(reduce(lambda a, b: a & b, held))
         level = _checkpointed(hits.groupBy("Items").agg(F.count(F.lit(1)).alias("Freq")).where(F.col("Freq") >= threshold))
         if level.isEmpty():
             break

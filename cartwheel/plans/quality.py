@@ -148,21 +148,26 @@ def order_anomaly_summary(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """One-row count of every defect kind, in a single pass over the orders.
 
     Rows are flattened with ``posexplode_outer`` so rows without lines stay;
-    row-level counts are taken on each row's first output row only.
+    row-level counts are taken on each row's first output row only.  The row's
+    defects are worked out before flattening, so no list or map reaches the
+    catalog join.
     """
     ids = _catalog_ids(catalog)
+    both_listed = F.col("Products").isNotNull() & F.col("Quantities").isNotNull()
     flat = orders.select(
-        "OrderID",
-        "Products",
         "Quantities",
         "PriceMap",
-        "OrderDate",
+        F.col("OrderID").isNull().alias("_null_id"),
+        (F.size("Products") == 0).alias("_empty"),
+        F.col("Products").isNull().alias("_null_products"),
+        (both_listed & (F.size("Products") != F.size("Quantities"))).alias("_mismatch"),
+        date_kind(F.col("OrderDate")).isNotNull().alias("_bad_date"),
         F.posexplode_outer("Products").alias("pos", "Product"),
     )
     flat = flat.select(
-        "*",
         F.get("Quantities", F.col("pos")).alias("_qty"),
         F.try_element_at("PriceMap", F.col("Product")).alias("_price"),
+        *[name for name in flat.columns if name not in ("Quantities", "PriceMap")],
     )
     flat = flat.join(ids, flat["Product"] == ids["_catalog_id"], "left")
     first = F.coalesce(F.col("pos"), F.lit(0)) == 0
@@ -174,27 +179,20 @@ def order_anomaly_summary(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     cost = F.col("_price").cast("bigint") * F.col("_qty").cast("bigint")
     return flat.agg(
         count_if(first).alias("Orders"),
-        count_if(first & F.col("OrderID").isNull()).alias("NullOrderID"),
-        count_if(first & (F.size("Products") == 0)).alias("EmptyProducts"),
-        count_if(first & F.col("Products").isNull()).alias("NullProducts"),
-        count_if(
-            first
-            & F.col("Products").isNotNull()
-            & F.col("Quantities").isNotNull()
-            & (F.size("Products") != F.size("Quantities"))
-        ).alias("LengthMismatch"),
+        count_if(first & F.col("_null_id")).alias("NullOrderID"),
+        count_if(first & F.col("_empty")).alias("EmptyProducts"),
+        count_if(first & F.col("_null_products")).alias("NullProducts"),
+        count_if(first & F.col("_mismatch")).alias("LengthMismatch"),
         count_if(is_line).alias("Lines"),
         count_if(is_line & (F.col("_qty") == 0)).alias("ZeroQuantityLines"),
         count_if(is_line & F.col("_qty").isNull()).alias("NullQuantityLines"),
         count_if(is_line & F.col("_price").isNull()).alias("UnpricedLines"),
         count_if(is_line & F.col("Product").isNotNull() & F.col("_catalog_id").isNull()).alias("UnknownProductLines"),
         count_if(is_line & overflows_int32(cost)).alias("OverflowLines"),
-        count_if(first & date_kind(F.col("OrderDate")).isNotNull()).alias("BadDates"),
+        count_if(first & F.col("_bad_date")).alias("BadDates"),
     )
 
 
-
-
 # Reference SQL (DuckDB over the flat tables) for the results above.
 
 ARRAY_LENGTH_MISMATCHES_SQL = """

@@ -73,9 +73,15 @@ def enriched_order_totals(enriched: DataFrame) -> DataFrame:
 
 
 def high_value_orders(orders: DataFrame, catalog: DataFrame, threshold: int = HIGH_VALUE_THRESHOLD) -> DataFrame:
-    """Orders whose total over enriched lines is strictly above ``threshold``."""
-    enriched = with_catalog(order_lines(orders, keep=("OrderID",)).select("OrderID", "Product", "TotalCost"), catalog, columns=())
-    return enriched_order_totals(enriched).where(F.col("OrderTotal") > threshold)
+    """Orders whose total over enriched lines is strictly above ``threshold``.
+
+    The catalog changes a total only where a product id is listed more than
+    once, since the line then counts once per listing.  Only those ids are joined.
+    """
+    listed = catalog.groupBy(F.col("ProductID").alias("Product")).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
+    lines = order_lines(orders, keep=("OrderID",)).select("OrderID", "Product", "TotalCost").join(listed, "Product", "left")
+    counted = lines.withColumn("TotalCost", F.col("TotalCost") * F.coalesce("_copies", F.lit(1)))
+    return enriched_order_totals(counted).where(F.col("OrderTotal") > threshold)
 
 
 def detailed_orders_flagged(orders: DataFrame, catalog: DataFrame, threshold: int = HIGH_VALUE_THRESHOLD) -> DataFrame:
