@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.batches import small_batches
 from cartwheel.llm.components import connected_components
-from cartwheel.llm.words import shingle_set, utf8
+from cartwheel.llm.words import WORD_PATTERN, shingle_set, shingle_sets
 from cartwheel.sinks import materialize
 
 MIN_PERCENT = 75
@@ -54,9 +54,8 @@ def shingle_class(text: Column) -> Column:
     @F.pandas_udf("n_shingles long, node long")
     def described(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            sets = [shingle_set(utf8(text)) for text in texts]
-            nodes = pd.array([_set_id(s) if len(s) else None for s in sets], "Int64")
-            yield pd.DataFrame({"n_shingles": [len(s) for s in sets], "node": nodes})
+            found = [(len(s), _set_id(s) if len(s) else None) for s in shingle_sets(texts)]
+            yield pd.DataFrame({"n_shingles": [size for size, _ in found], "node": pd.array([node for _, node in found], "Int64")})
 
     return described(text)
 
@@ -65,8 +64,7 @@ def _distinct_sets(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, np.nd
     """(node, shingles) of each shingle set when it first appears in a partition."""
     seen = set()
     for batch in batches:
-        for text in batch["text"]:
-            shingles = shingle_set(utf8(text))
+        for shingles in shingle_sets(batch["text"]):
             node = _set_id(shingles) if len(shingles) else None
             if node is not None and node not in seen:
                 seen.add(node)
@@ -155,22 +153,25 @@ def similar(left: np.ndarray, right: np.ndarray) -> bool:
 
 
 def _verify(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    @lru_cache(maxsize=64)
-    def shingles(text: str) -> np.ndarray:
-        return shingle_set(utf8(text))
-
+    shingles = lru_cache(maxsize=64)(shingle_set)
     for left, right in batches:
         yield pd.Series([similar(shingles(a), shingles(b)) for a, b in zip(left, right)], dtype=bool)
 
 
-def verified_links(pairs: DataFrame, classified: DataFrame) -> DataFrame:
+def text_key(text: Column) -> Column:
+    """Identifies a text, so that Spark can find it again without computing its shingles."""
+    return F.md5(text.cast("binary"))
+
+
+def verified_links(pairs: DataFrame, described: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` of shingle sets that are similar, checked on their texts."""
     pairs = materialize(pairs, "pairs")
     wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-    texts = classified.join(materialize(wanted, "wanted"), "node", "left_semi").select("node", "text")
     # Texts with equal sets stand for each other: one is enough.
-    texts = materialize(texts.groupBy("node").agg(F.min("text").alias("text")), "candidate_texts")
-    both = pairs.join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
+    keys = materialize(described.join(wanted, "node", "left_semi").groupBy("node").agg(F.min("key").alias("key")), "candidate_keys")
+    found = texts.select(text_key(F.col("text")).alias("key"), "text").join(keys, "key")
+    found = materialize(found.groupBy("node").agg(F.min("text").alias("text")), "candidate_texts")
+    both = pairs.join(found.toDF("a", "left"), "a").join(found.toDF("b", "right"), "b")
     verified = F.pandas_udf(_verify, "boolean")
     return materialize(both.where(verified("left", "right")).select("a", "b"), "verified")
 
@@ -179,8 +180,8 @@ def similar_size(left: str, right: str) -> Column:
     return 100 * F.least(left, right) >= MIN_PERCENT * F.greatest(left, right)
 
 
-def _hub_links(shared: DataFrame, classified: DataFrame) -> DataFrame:
-    """Links of documents to the smallest and the largest document among those sharing their prefix shingles."""
+def _hub_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs to check of documents with the smallest and the largest document among those sharing their prefix shingles."""
     candidates = []
     for hub in ("low", "high"):
         counted = (
@@ -191,11 +192,11 @@ def _hub_links(shared: DataFrame, classified: DataFrame) -> DataFrame:
             .where("common >= demand")
         )
         candidates.append(counted.groupBy("node").agg(F.max(F.struct("common", "hub")).alias("best")).select(F.col("node").alias("a"), F.col("best.hub").alias("b")))
-    return verified_links(candidates[0].union(candidates[1]).distinct(), classified)
+    return candidates[0].union(candidates[1]).distinct()
 
 
-def _remaining_links(shared: DataFrame, parts: DataFrame, classified: DataFrame) -> DataFrame:
-    """All links between documents that ``parts`` does not yet connect."""
+def _remaining_pairs(shared: DataFrame, parts: DataFrame) -> DataFrame:
+    """All pairs to check between documents that ``parts`` does not yet connect."""
     placed = shared.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
     main = F.max(F.when(F.col("node") == F.col("low.node"), F.col("part"))).alias("main")
     mixed = placed.groupBy("token").agg(main, F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
@@ -211,18 +212,18 @@ def _remaining_links(shared: DataFrame, parts: DataFrame, classified: DataFrame)
         .agg(F.count(F.lit(1)).alias("common"), F.min(F.least("l.demand", "r.demand")).alias("demand"))
         .where("common >= demand")
     )
-    return verified_links(pairs.select("a", "b"), classified)
+    return pairs.select("a", "b")
 
 
 def _grouped(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Describe ``texts(id, text)`` and group their shingle sets.
 
-    Returns one row per text (``id, n_shingles, node``) and one per shingle set
+    Returns one row per text (``id, key, n_shingles, node``) and one per shingle set
     (``node, component_id, keeper``).  The keeper is the set that holds the
     group's smallest id.
     """
-    described = materialize(texts.select("id", shingle_class(F.col("text")).alias("c")).select("id", "c.*"), "shingle_classes")
-    classified = texts.withColumn("node", shingle_class(F.col("text"))["node"])
+    described = texts.select("id", text_key(F.col("text")).alias("key"), shingle_class(F.col("text")).alias("c"))
+    described = materialize(described.select("id", "key", "c.*"), "shingle_classes")
 
     same_token = W.partitionBy("token")
     member = F.struct("node", "size", "demand")
@@ -234,9 +235,9 @@ def _grouped(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
         .dropDuplicates(["token", "node"])
     )
     shared = materialize(shared, "shared_tokens")
-    links = _hub_links(shared, classified)
+    links = verified_links(_hub_pairs(shared), described, texts)
     parts = connected_components(links)
-    parts = connected_components(links.union(_remaining_links(shared, parts, classified)))
+    parts = connected_components(links.union(verified_links(_remaining_pairs(shared, parts), described, texts)))
 
     lowest = described.where("node is not null").groupBy("node").agg(F.min("id").alias("lowest"))
     placed = materialize(lowest.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node")), "shingle_parts")
@@ -265,9 +266,11 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     The row with the group's smallest id stays.  Texts without words all stay.
     """
     with small_batches(docs.sparkSession):
-        _, groups = _grouped(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-        keepers = groups.where("keeper").select(F.col("node").alias("_keeper"), F.col("component_id").alias("_lowest"))
-        rows = docs.withColumn("_node", shingle_class(F.col(text_col))["node"])
-        kept = rows.join(keepers, (F.col("_node") == F.col("_keeper")) & F.col(id_col).eqNullSafe(F.col("_lowest"))).dropDuplicates(["_node"])
-        columns = [F.col(f"`{name}`") for name in docs.columns]
-        return materialize(kept.select(columns).union(rows.where("_node is null").select(columns)), "distinct_documents")
+        described, groups = _grouped(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    lowest = (F.col("l.node") == F.col("g.node")) & F.col("l.id").eqNullSafe(F.col("g.component_id"))
+    keepers = described.alias("l").join(groups.where("keeper").alias("g"), lowest).groupBy("l.node").agg(F.min(F.struct("l.key", "l.id")).alias("_keeper"))
+    found = (text_key(F.col(text_col)) == F.col("_keeper.key")) & F.col(id_col).eqNullSafe(F.col("_keeper.id"))
+    kept = docs.join(keepers.select("_keeper"), found).dropDuplicates(["_keeper"])
+    wordless = docs.where(~F.coalesce(F.col(text_col).rlike(WORD_PATTERN), F.lit(False)))
+    columns = [F.col(f"`{name}`") for name in docs.columns]
+    return kept.select(columns).union(wordless.select(columns))

@@ -10,6 +10,7 @@ start, depends on the word alone.  Array operations so hash all words at once.
 """
 
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -91,15 +92,41 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mixed * _MULTIPLIER
 
 
-def shingle_set(data: bytes) -> np.ndarray:
-    """Sorted distinct hashes of the text's 5-word shingles, with A-Z lower-cased.
+def _word_starts(data: bytes) -> np.ndarray:
+    inside = ~_SPACE_BYTES[np.frombuffer(data, np.uint8)]
+    return np.flatnonzero(inside & ~np.r_[False, inside[:-1]])
+
+
+def _sets_of_some(texts: list[bytes]) -> Iterator[np.ndarray]:
+    joined = b"\n".join(texts)
+    words = word_hashes(joined, fold_case=True)
+    shingles = window_hashes(words, SHINGLE_WORDS)
+    starts = np.cumsum([0] + [len(text) + 1 for text in texts])
+    bounds = np.searchsorted(_word_starts(joined), starts)
+    for first, end in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        if end - first < SHINGLE_WORDS:
+            yield window_hashes(words[first:end], end - first) if end > first else words[:0]
+            continue
+        found = np.sort(shingles[first : end - SHINGLE_WORDS + 1])
+        yield found[np.r_[True, found[1:] != found[:-1]]]
+
+
+def shingle_sets(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    """For each text, the sorted distinct hashes of its 5-word shingles, with A-Z lower-cased.
 
     A text of one to four words has one shingle, its whole word sequence; a
-    text without words has none.
+    text without words has none.  Short texts are hashed many at a time.
     """
-    words = word_hashes(data, fold_case=True)
-    if not len(words):
-        return words
-    shingles = window_hashes(words, min(SHINGLE_WORDS, len(words)))
-    shingles.sort()
-    return shingles[np.r_[True, shingles[1:] != shingles[:-1]]]
+    waiting, held = [], 0
+    for text in texts:
+        waiting.append(utf8(text))
+        held += len(waiting[-1])
+        if held >= _PIECE // 4:
+            yield from _sets_of_some(waiting)
+            waiting, held = [], 0
+    if waiting:
+        yield from _sets_of_some(waiting)
+
+
+def shingle_set(text: str | None) -> np.ndarray:
+    return next(shingle_sets([text]))
