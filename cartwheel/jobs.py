@@ -9,7 +9,7 @@ and return it read back.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.plans import baskets, landing, learning, maps, quality, reports, sales
+from cartwheel.plans import baskets, history, landing, learning, maps, quality, reports, sales
 from cartwheel.sinks import fingerprint, input_files_digest, new_table_path, publish, publish_version, table_root
 from cartwheel.sources import files
 from cartwheel.sources import landed as landed_records
@@ -435,3 +435,27 @@ def order_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 def catalog_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed catalog lines that did not load, with file, line number and raw text."""
     return landing.catalog_files_ingest(load_catalog_files(spark, base_dir))[1]
+
+
+# What landed files changed over time.
+
+
+def catalog_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish every version of every product with the time span in which it held."""
+    return publish(history.catalog_history(load_catalog(spark, base_dir), load_catalog_files(spark, base_dir)), "catalog_history")
+
+
+def sales_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change of each order month's sales per landing month."""
+    landed_values = publish(history.landed_order_values(load_order_files(spark, base_dir)), "landed_order_values")
+    return history.sales_restatement(load_orders(spark, base_dir), landed_values)
+
+
+def landed_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields and value types that occur in the landed order files, and since when."""
+    return history.landed_schema_drift(load_order_files(spark, base_dir))
+
+
+def customer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly retention by month of first order."""
+    return reports.customer_cohorts(load_orders(spark, base_dir))

@@ -270,3 +270,31 @@ FROM r GROUP BY CustomerID HAVING COUNT(DISTINCT d) >= 2"""
 CUSTOMER_CATEGORY_SPEND_SQL = f"""WITH {ENRICHED_LINES_CTE}
 SELECT CustomerID, Category, CAST(SUM(TotalCost) AS BIGINT) AS Spend, COUNT(*) AS Lines
 FROM enriched GROUP BY CustomerID, Category"""
+
+
+def customer_cohorts(orders: DataFrame) -> DataFrame:
+    """Per month of first order and months since: how many of those customers ordered again.
+
+    A customer is reduced to the set of months with an order, map side first,
+    so one with many orders costs no more than any other.
+    """
+    dated = orders.select("CustomerID", F.trunc(valid_day(F.col("OrderDate")), "month").alias("_month"))
+    active = dated.where("CustomerID is not null and _month is not null").groupBy("CustomerID").agg(F.collect_set("_month").alias("_months"))
+    months = active.select(F.array_min("_months").alias("CohortMonth"), F.explode("_months").alias("_month"))
+    since = 12 * (F.year("_month") - F.year("CohortMonth")) + F.month("_month") - F.month("CohortMonth")
+    counted = months.groupBy("CohortMonth", since.cast("int").alias("MonthsSince")).agg(F.count(F.lit(1)).alias("Customers"))
+    # Every customer of a cohort ordered in its first month.
+    size = F.max("Customers").over(Window.partitionBy("CohortMonth"))
+    return counted.withColumn("CohortSize", size).withColumn("Retention", F.col("Customers") / F.col("CohortSize"))
+
+
+CUSTOMER_COHORTS_SQL = f"""
+WITH months AS (
+    SELECT DISTINCT CustomerID, date_trunc('month', {valid_day_sql('OrderDate')})::DATE AS m
+    FROM order_docs WHERE CustomerID IS NOT NULL AND {valid_day_sql('OrderDate')} IS NOT NULL
+), firsts AS (SELECT CustomerID, min(m) AS CohortMonth FROM months GROUP BY 1),
+sizes AS (SELECT CohortMonth, count(*) AS CohortSize FROM firsts GROUP BY 1)
+SELECT CohortMonth, date_diff('month', CohortMonth, m)::INT AS MonthsSince, count(*) AS Customers, CohortSize, count(*) / CohortSize AS Retention
+FROM months JOIN firsts USING (CustomerID) JOIN sizes USING (CohortMonth)
+GROUP BY CohortMonth, m, CohortSize
+"""
