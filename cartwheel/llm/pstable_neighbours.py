@@ -132,13 +132,15 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _compare_whole(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
     if rows.empty:
         return
-    key = rows.groupby(CELL_KEY, sort=False).ngroup().to_numpy()
-    sizes = np.bincount(key)
-    small = (sizes <= SMALL_CELL)[key] & (rows["first"] == rows["second"]).to_numpy()
-    if small.any():
-        yield _small_cells(rows[small], key[small])
-    for _, cell in rows[~small].groupby(key[~small]):
-        yield _large_cell(cell)
+    # Vectors of different length never share a cell, and only equally long ones fit into one matrix.
+    for _, alike in rows.groupby(rows["packed"].str.len()):
+        key = alike.groupby(CELL_KEY, sort=False).ngroup().to_numpy()
+        sizes = np.bincount(key)
+        small = (sizes <= SMALL_CELL)[key] & (alike["first"] == alike["second"]).to_numpy()
+        if small.any():
+            yield _small_cells(alike[small], key[small])
+        for _, cell in alike[~small].groupby(key[~small]):
+            yield _large_cell(cell)
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:

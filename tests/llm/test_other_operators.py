@@ -58,3 +58,12 @@ def test_vector_links_match_brute_force(spark):
     found = np.array([got[i].n_links for i in range(len(rows))])
     assert (found <= wanted).all() and found.sum() >= 0.98 * wanted.sum()
     assert all(got[i].n_links == 0 and got[i].kept and got[i].component_id == i for i, _ in odd)
+
+
+def test_vectors_of_several_lengths_link_with_their_like(spark):
+    draw = np.random.default_rng(8)
+    vectors = [c + draw.standard_normal(size) * 0.01 for size in (64, 32, 48) for c in draw.standard_normal((20, size)) for _ in range(3)]
+    order = draw.permutation(len(vectors))
+    rows = [(int(i), [float(x) for x in vectors[i]]) for i in order]
+    got = {r.vec_id: r for r in pstable_neighbours.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert [(got[i].n_links, got[i].component_id) for i in range(len(rows))] == [(2, i - i % 3) for i in range(len(rows))]
