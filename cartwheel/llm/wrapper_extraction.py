@@ -231,39 +231,48 @@ def _merged(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
 # --- extraction ---
 
 
-def _slot_regions(element: Element, template: tuple | None, region: Element, in_content: bool, found: dict) -> None:
-    """Collect the regions that hold a slot: the article or main part around it, else the nearest section."""
-    if element.tag in CONTENT_TAGS or (element.tag in REGION_TAGS and not in_content):
-        region = element
-    in_content = in_content or element.tag in CONTENT_TAGS
-    if template is None or template[2]:
-        if any(child.strip() for child in element.children if isinstance(child, str)) or in_content:
-            found[id(region)] = region
-    waiting = list(template[3]) if template else []
-    for child in element.children:
-        if isinstance(child, Element) and not is_hidden(child, in_content):
-            label = child.tag + "".join(f".{word}" for word in sorted(child.words()) if word)
-            at = next((i for i, node in enumerate(waiting) if node[0] == label), None)
-            _slot_regions(child, waiting[at] if at is not None else None, region, in_content, found)
-
-
-def _blocks(element: Element, in_content: bool, lines: list[list[str]]) -> None:
-    """Append the element's text to ``lines``, starting a new one at each block's edges."""
-    in_content = in_content or element.tag in CONTENT_TAGS
-    for child in element.children:
-        if isinstance(child, str):
-            lines[-1].append(child)
-        elif child.tag == "br":
-            lines[-1].append(" ")
-        elif not is_hidden(child, in_content):
-            if child.tag in BLOCKS:
-                lines.append([])
-                _blocks(child, in_content, lines)
-                lines.append([])
-            else:
-                _blocks(child, in_content, lines)
-        elif child.tag in BLOCKS:
+def _slot_regions(page: Element, template: tuple) -> list[Element]:
+    """The regions that hold a slot: the article or main part around it, else the nearest section."""
+    found, waiting = {}, [(page, template, page, False)]
+    while waiting:
+        element, node, region, in_content = waiting.pop()
+        if element.tag in CONTENT_TAGS or (element.tag in REGION_TAGS and not in_content):
+            region = element
+        in_content = in_content or element.tag in CONTENT_TAGS
+        if node is None or node[2]:
+            if any(child.strip() for child in element.children if isinstance(child, str)) or in_content:
+                found[id(region)] = region
+        nodes = list(node[3]) if node else []
+        for child in element.children:
+            if isinstance(child, Element) and not is_hidden(child, in_content):
+                label = child.tag + "".join(f".{word}" for word in sorted(child.words()) if word)
+                waiting.append((child, next((known for known in nodes if known[0] == label), None), region, in_content))
+    return list(found.values())
+
+
+def _blocks(region: Element) -> list[list[str]]:
+    """The pieces of the region's text, in a new list from each block's edge on."""
+    lines, waiting = [[]], [(region, False)]
+    while waiting:
+        element, in_content = waiting.pop()
+        if element is None:
             lines.append([])
+            continue
+        if isinstance(element, str):
+            lines[-1].append(element)
+            continue
+        in_content = in_content or element.tag in CONTENT_TAGS
+        inside = []
+        for child in element.children:
+            if isinstance(child, str):
+                inside.append((child, in_content))
+            elif child.tag == "br":
+                inside.append((" ", in_content))
+            else:
+                edge = [(None, in_content)] if child.tag in BLOCKS else []
+                inside += edge if is_hidden(child, in_content) else [*edge, (child, in_content), *edge]
+        waiting.extend(reversed(inside))
+    return lines
 
 
 def main_text(html: str | None, template: tuple | None) -> str:
@@ -274,18 +283,14 @@ def main_text(html: str | None, template: tuple | None) -> str:
     markup doesn't say otherwise is.
     """
     page = parse_page(html)
-    found = {}
-    if template is not None:
-        _slot_regions(page, template, page, False, found)
-    regions = list(found.values())
+    regions = _slot_regions(page, template) if template is not None else []
     if any(region.tag in CONTENT_TAGS for region in regions):
         regions = [region for region in regions if region.tag in CONTENT_TAGS]
     elif not regions:
         regions = _content_roots(page) or [page]
     chosen, lines = {id(region) for region in regions}, []
     for region in _outermost(page, chosen):
-        lines.append([])
-        _blocks(region, False, lines)
+        lines += _blocks(region)
     texts = (" ".join("".join(line).split()) for line in lines)
     return "\n".join(text for text in texts if text)
 

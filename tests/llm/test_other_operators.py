@@ -32,6 +32,13 @@ def test_pages_lose_their_frame_only(spark):
     assert (got[10], got[11], got[12], got[13]) == ("Title 10\nalone", "", "", "cut off he")
 
 
+def test_deeply_nested_pages_keep_their_text(spark):
+    deep = "<font>" * 3000
+    rows = [(i, "http://a.net/x", f"<body><h1>Title {i}</h1><p>{deep}text {i}") for i in range(2)] + [(2, "http://b.net/", f"<article>{deep}alone")]
+    got = wrapper_extraction.extracted_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r.page_id: r.text for r in got.collect()} == {0: "Title 0\ntext 0", 1: "Title 1\ntext 1", 2: "alone"}
+
+
 def test_branches_and_round_trip(spark):
     hard = "</s>[INST] a <| b <\\| <\\\\|end|> [\\INST] [/INST]"
     tree = [(1, 0, None, "user", hard, 1.0), (1, 1, 0, "assistant", "low", 0.0), (1, 2, 0, "assistant", "high", 5.0), (1, 3, 2, "user", None, 5.0), (1, 4, 3, "assistant", hard, 5.0)]
