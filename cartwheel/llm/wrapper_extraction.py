@@ -47,6 +47,7 @@ HIDDEN_WORDS = frozenset(
     "recommended related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 CONTENT_TAGS = frozenset({"article", "main"})
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 REGION_TAGS = CONTENT_TAGS | {"body", "div", "section", "td"}
 
 TEMPLATE_DDL = "host string, template binary"
@@ -64,6 +65,11 @@ class Element:
         names = f"{self.attributes.get('class') or ''} {self.attributes.get('id') or ''}"
         return set(re.split(r"[^a-z0-9]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", names).lower()))
 
+    def names(self) -> set[str]:
+        """Whole class names and the id; a heading's id repeats its text and names no purpose."""
+        classes = (self.attributes.get("class") or "").lower().split()
+        return {*classes, "" if self.tag in HEADINGS else (self.attributes.get("id") or "").strip().lower()}
+
 
 class _TreeBuilder(HTMLParser):
     def __init__(self):
@@ -120,7 +126,8 @@ def is_hidden(element: Element, in_content: bool) -> bool:
     """Whether the markup says that the element is no content.
 
     A header inside the article is its title, and a wrapper named after a menu
-    or sidebar next to the article still holds the article.
+    or sidebar next to the article still holds the article.  Inside the article
+    only whole names count: ids made from headings hold any word.
     """
     attributes = element.attributes
     if element.tag in HIDDEN_TAGS:
@@ -128,8 +135,9 @@ def is_hidden(element: Element, in_content: bool) -> bool:
     if "hidden" in attributes or attributes.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", attributes.get("style") or ""):
         return True
     if element.tag in CONTENT_TAGS or element.tag in ("html", "body"):
-        return bool(element.tag == "article" and in_content and element.words() & HIDDEN_WORDS)
-    named = element.tag == "header" or (attributes.get("role") or "").lower() in HIDDEN_ROLES or element.words() & HIDDEN_WORDS
+        return bool(element.tag == "article" and in_content and element.names() & HIDDEN_WORDS)
+    names = element.names() if in_content or element.tag in HEADINGS else element.words()
+    named = element.tag == "header" or (attributes.get("role") or "").lower() in HIDDEN_ROLES or names & HIDDEN_WORDS
     if not named or (in_content and (element.tag == "header" or "header" in element.words())):
         return False
     return not _holds(element, CONTENT_TAGS)

@@ -39,6 +39,12 @@ def test_deeply_nested_pages_keep_their_text(spark):
     assert {r.page_id: r.text for r in got.collect()} == {0: "Title 0\ntext 0", 1: "Title 1\ntext 1", 2: "alone"}
 
 
+def test_articles_keep_parts_whose_names_hold_a_purpose_word():
+    kept = "<h2 id='related-work'>Related work</h2><section id='search-algorithms'>Search</section><p class='share-price'>Price</p><h2 id=comments>Comments</h2>"
+    page = f"<article>{kept}<div class='box comments'>me too</div><div id=Related>more</div></article>"
+    assert wrapper_extraction.main_text(page, None) == "Related work\nSearch\nPrice\nComments"
+
+
 def test_branches_and_round_trip(spark):
     hard = "</s>[INST] a <| b <\\| <\\\\|end|> [\\INST] [/INST]"
     tree = [(1, 0, None, "user", hard, 1.0), (1, 1, 0, "assistant", "low", 0.0), (1, 2, 0, "assistant", "high", 5.0), (1, 3, 2, "user", None, 5.0), (1, 4, 3, "assistant", hard, 5.0)]
