@@ -5,7 +5,8 @@ nodes match when their labels agree, and their children are aligned in order
 so that most nodes match.  What stays the same on all pages is the host's
 template; where pages differ, there is a slot.  A page's main text is the
 region around its slots, without menus, adverts and other parts whose purpose
-their markup states.
+their markup states.  Blocks and lines that stay the same on all pages belong to the
+template and go too, unless markup names the region as the content.
 
 Templates are folded together page by page inside each partition, then
 partition by partition for each host, so a host with a third of all pages is
@@ -16,6 +17,7 @@ import pickle
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pandas as pd
 import xxhash
@@ -47,6 +49,8 @@ HIDDEN_WORDS = frozenset(
     "recommended related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
 CONTENT_TAGS = frozenset({"article", "main"})
+#: Whole class names and ids that state that an element holds the content.
+CONTENT_NAMES = frozenset("article content entry main post story".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 REGION_TAGS = CONTENT_TAGS | {"body", "div", "section", "td"}
 
@@ -143,22 +147,62 @@ def is_hidden(element: Element, in_content: bool) -> bool:
     return not _holds(element, CONTENT_TAGS)
 
 
-# --- templates: (label, text hash, slot?, children) ---
+def content_hashes(page: Element) -> dict[int, int]:
+    """A hash of all text and tags in each element, by the element's ``id()``."""
+    elements, found = [page], {}
+    for element in elements:
+        elements.extend(child for child in element.children if isinstance(child, Element))
+    for element in reversed(elements):
+        found[id(element)] = _joint_hash([] if element.tag in HIDDEN_TAGS else element.children, found, element.tag)
+    return found
+
+
+def _joint_hash(children: list, hashes: dict[int, int], tag: str = "") -> int:
+    inside = "".join(child if isinstance(child, str) else f"<{hashes[id(child)]}>" for child in children)
+    return xxhash.xxh3_64_intdigest(f"{tag}>{' '.join(inside.split())}")
+
+
+def parts(element: Element, hashes: dict[int, int]) -> list[tuple[int, range]]:
+    """Hash and positions of each block in the element and of each line between them.
+
+    An element without blocks is a line of text itself and has no parts.
+    """
+    block = [isinstance(child, Element) and child.tag in BLOCKS for child in element.children]
+    if not any(block):
+        return []
+    runs = [list(run) for _, run in groupby(range(len(block)), key=lambda at: at if block[at] else -1)]
+    return [(_joint_hash(element.children[run[0] : run[-1] + 1], hashes), range(run[0], run[-1] + 1)) for run in runs]
+
+
+# --- templates: (label, text hash, slot?, children, hashes of the parts that all pages have) ---
 
 
-def _skeleton(element: Element, depth: int = 0) -> tuple:
+def page_template(page: Element) -> tuple:
+    """The template of a single page; its root also holds the hash of the whole page."""
+    hashes = content_hashes(page)
+    label, text, slot, children, same = _skeleton(page, hashes)
+    return label, text, slot, children, same | {hashes[id(page)]}
+
+
+def _label(element: Element) -> str:
+    return element.tag + "".join(f".{word}" for word in sorted(element.words()) if word)
+
+
+def _skeleton(element: Element, hashes: dict[int, int], depth: int = 0, in_content: bool = False) -> tuple:
     """The element as a template; a run of equal siblings counts as one repeated node."""
+    in_content = in_content or element.tag in CONTENT_TAGS
     text = xxhash.xxh3_64_intdigest(" ".join(" ".join(c for c in element.children if isinstance(c, str)).split()))
     children = []
     for child in element.children:
         if isinstance(child, Element) and child.tag not in ("script", "style", "head"):
-            made = _skeleton(child, depth + 1) if depth < 60 else (child.tag, 0, True, ())
+            made = _skeleton(child, hashes, depth + 1, in_content) if depth < 60 else (child.tag, 0, True, (), frozenset())
             if children and children[-1][0] == made[0]:
                 before = children[-1]
-                children[-1] = (made[0], hash_pair(_text_of(before), _text_of(made)), before[2] or made[2], ())
+                children[-1] = (made[0], hash_pair(_text_of(before), _text_of(made)), before[2] or made[2], (), frozenset())
             else:
                 children.append(made)
-    return element.tag + "".join(f".{word}" for word in sorted(element.words()) if word), text, False, tuple(children)
+    same = frozenset() if in_content else frozenset(part for part, _ in parts(element, hashes))
+    return _label(element), text, False, tuple(children), same
 
 
 def hash_pair(left: int, right: int) -> int:
@@ -211,14 +255,14 @@ def merge(left: tuple, right: tuple) -> tuple:
     else:
         pairs = match_children(left[3], right[3])
     slot = left[2] or right[2] or left[1] != right[1] or len(pairs) < max(len(left[3]), len(right[3]))
-    return left[0], left[1], slot, tuple(merge(left[3][i], right[3][j]) for i, j in pairs)
+    return left[0], left[1], slot, tuple(merge(left[3][i], right[3][j]) for i, j in pairs), left[4] & right[4]
 
 
 def _learned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     templates = {}
     for batch in batches:
         for host, html in zip(batch["host"], batch["html"]):
-            page = _skeleton(parse_page(html))
+            page = page_template(parse_page(html))
             templates[host] = merge(templates[host], page) if host in templates else page
         if len(templates) > 5_000:
             yield pd.DataFrame({"host": list(templates), "template": [pickle.dumps(t) for t in templates.values()]})
@@ -239,30 +283,41 @@ def _merged(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
 # --- extraction ---
 
 
-def _slot_regions(page: Element, template: tuple) -> list[Element]:
-    """The regions that hold a slot: the article or main part around it, else the nearest section."""
-    found, waiting = {}, [(page, template, page, False)]
+def _aligned(element: Element, node: tuple | None) -> dict[int, tuple]:
+    """The template node of each child element that has one, by the child's position; a run of equal siblings shares one."""
+    nodes, reached, found = node[3] if node else (), 0, {}
+    for at, child in enumerate(element.children if nodes else ()):
+        if isinstance(child, Element):
+            label = _label(child)
+            match = next((i for i in (*range(reached, len(nodes)), *range(reached)) if nodes[i][0] == label), None)
+            if match is not None:
+                reached, found[at] = match, nodes[match]
+    return found
+
+
+def _slot_regions(page: Element, template: tuple) -> dict[int, tuple[Element, tuple | None]]:
+    """The regions that hold a slot, with their template nodes: the article or main part around it, else the nearest section."""
+    found, waiting = {}, [(page, template, (page, template), False)]
     while waiting:
         element, node, region, in_content = waiting.pop()
         if element.tag in CONTENT_TAGS or (element.tag in REGION_TAGS and not in_content):
-            region = element
+            region = element, node
         in_content = in_content or element.tag in CONTENT_TAGS
         if node is None or node[2]:
             if any(child.strip() for child in element.children if isinstance(child, str)) or in_content:
-                found[id(region)] = region
-        nodes = list(node[3]) if node else []
-        for child in element.children:
+                found[id(region[0])] = region
+        nodes = _aligned(element, node)
+        for at, child in enumerate(element.children):
             if isinstance(child, Element) and not is_hidden(child, in_content):
-                label = child.tag + "".join(f".{word}" for word in sorted(child.words()) if word)
-                waiting.append((child, next((known for known in nodes if known[0] == label), None), region, in_content))
-    return list(found.values())
+                waiting.append((child, nodes.get(at), region, in_content))
+    return found
 
 
-def _blocks(region: Element) -> list[list[str]]:
-    """The pieces of the region's text, in a new list from each block's edge on."""
-    lines, waiting = [[]], [(region, False)]
+def _blocks(region: Element, template: tuple | None, hashes: dict[int, int]) -> list[list[str]]:
+    """The pieces of the region's text, in a new list from each block's edge on, without what the template holds."""
+    lines, waiting = [[]], [(region, template, False)]
     while waiting:
-        element, in_content = waiting.pop()
+        element, node, in_content = waiting.pop()
         if element is None:
             lines.append([])
             continue
@@ -270,15 +325,17 @@ def _blocks(region: Element) -> list[list[str]]:
             lines[-1].append(element)
             continue
         in_content = in_content or element.tag in CONTENT_TAGS
-        inside = []
-        for child in element.children:
-            if isinstance(child, str):
-                inside.append((child, in_content))
-            elif child.tag == "br":
-                inside.append((" ", in_content))
-            else:
-                edge = [(None, in_content)] if child.tag in BLOCKS else []
-                inside += edge if is_hidden(child, in_content) else [*edge, (child, in_content), *edge]
+        if in_content or element.names() & CONTENT_NAMES:
+            node = None  # What stays the same here belongs to the article.
+        same = {at for part, places in parts(element, hashes) if part in node[4] for at in places} if node and node[4] else ()
+        nodes, inside = _aligned(element, node), []
+        for at, child in enumerate(element.children):
+            if isinstance(child, str) or child.tag == "br":
+                if at not in same:
+                    inside.append((child if isinstance(child, str) else " ", None, in_content))
+                continue
+            edge = [(None, None, in_content)] if child.tag in BLOCKS else []
+            inside += edge if at in same or is_hidden(child, in_content) else [*edge, (child, nodes.get(at), in_content), *edge]
         waiting.extend(reversed(inside))
     return lines
 
@@ -291,14 +348,19 @@ def main_text(html: str | None, template: tuple | None) -> str:
     markup doesn't say otherwise is.
     """
     page = parse_page(html)
-    regions = _slot_regions(page, template) if template is not None else []
+    found = _slot_regions(page, template) if template is not None else {}
+    regions = [region for region, _ in found.values()]
     if any(region.tag in CONTENT_TAGS for region in regions):
         regions = [region for region in regions if region.tag in CONTENT_TAGS]
     elif not regions:
         regions = _content_roots(page) or [page]
+    hashes = {} if all(region.tag in CONTENT_TAGS for region in regions) else content_hashes(page)
+    # Where all pages are copies of one, nothing tells the template from the content.
+    if hashes.get(id(page)) in (template[4] if template else ()):
+        found = {}
     chosen, lines = {id(region) for region in regions}, []
     for region in _outermost(page, chosen):
-        lines += _blocks(region)
+        lines += _blocks(region, found.get(id(region), (region, None))[1], hashes)
     texts = (" ".join("".join(line).split()) for line in lines)
     return "\n".join(text for text in texts if text)
 
@@ -334,11 +396,11 @@ def host_templates(pages: DataFrame) -> DataFrame:
 def extracted_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per input row: ``id_col, url_col, text``.
 
-    A null or empty page has an empty text.  Pages without a usable URL share
+    A null or empty page has an empty text and no part in its host's template.  Pages without a usable URL share
     one template, under the empty host.
     """
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), url_host(F.col(url_col)).alias("host"))
-    templates = host_templates(rows.where("html is not null").select("host", "html"))
+    templates = host_templates(rows.where(r"html rlike '\\S'").select("host", "html"))
 
     def texts(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         known = {}

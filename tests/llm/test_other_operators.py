@@ -45,6 +45,16 @@ def test_articles_keep_parts_whose_names_hold_a_purpose_word():
     assert wrapper_extraction.main_text(page, None) == "Related work\nSearch\nPrice\nComments"
 
 
+def test_constant_parts_of_unmarked_pages_go(spark):
+    def page(i):
+        return f"<body><div class='k1'>Home News About</div><a>Top</a> <a>Down</a><h1>Title {i}</h1><p>By <b>Ann</b>, day {i}</p><div>text {i}</div><div>All rights</div></body>"
+
+    rows = [(i, "http://a.net/x", page(i)) for i in range(5)] + [(5, "http://a.net/", " ")] + [(i, "http://copies.net/", page(0)) for i in (6, 7)]
+    got = {r.page_id: r.text for r in wrapper_extraction.extracted_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(6)] == [f"Title {i}\nBy Ann, day {i}\ntext {i}" for i in range(5)] + [""]
+    assert got[6] == got[7] == "Home News About\nTop Down\nTitle 0\nBy Ann, day 0\ntext 0\nAll rights"
+
+
 def test_branches_and_round_trip(spark):
     hard = "</s>[INST] a <| b <\\| <\\\\|end|> [\\INST] [/INST]"
     tree = [(1, 0, None, "user", hard, 1.0), (1, 1, 0, "assistant", "low", 0.0), (1, 2, 0, "assistant", "high", 5.0), (1, 3, 2, "user", None, 5.0), (1, 4, 3, "assistant", hard, 5.0)]
