@@ -58,6 +58,32 @@ def publish(df: DataFrame, name: str) -> DataFrame:
     return write_table(df, new_table_path(df.sparkSession, name))
 
 
+class StepTable:
+    """The state of a job that works in steps, each written whole and read back.
+
+    Writing cuts the lineage, so a lost executor costs one step's tasks at most.
+    Once a step is committed the one before it is deleted, so the disk holds two
+    steps however many there are; a DataFrame of an earlier step is then void.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark = spark
+        self._folder = new_table_path(spark, f"_work/{name}")
+        self._written = 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        step = write_table(df, f"{self._folder}/{self._written}")
+        if self._written:
+            self._delete(f"{self._folder}/{self._written - 1}")
+        self._written += 1
+        return step
+
+    def _delete(self, path: str) -> None:
+        context = self._spark.sparkContext
+        target = context._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(context._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def input_files_digest(*dfs: DataFrame) -> str | None:
     """A digest of the files the given DataFrames read: path, size and time of change.
 

@@ -4,7 +4,7 @@ import os
 import tempfile
 
 from cartwheel import jobs
-from cartwheel.sinks import current_version, publish_version, table_root
+from cartwheel.sinks import StepTable, current_version, publish_version, table_root
 from pyspark.sql import functions as F
 
 
@@ -40,3 +40,13 @@ def test_input_files_digest(spark, data_root):
     assert input_files_digest(a) == input_files_digest(a.select("OrderID"))
     assert input_files_digest(a) != input_files_digest(b)
     assert input_files_digest(spark.createDataFrame([(1,)], "x int")) is None
+
+
+def test_steps_replace_each_other(spark):
+    steps = StepTable(spark, "counting")
+    state = steps.write(spark.range(3).toDF("n"))
+    for _ in range(3):
+        state = steps.write(state.selectExpr("n + 1 AS n"))
+    assert sorted(r.n for r in state.collect()) == [3, 4, 5]
+    folder = os.path.dirname(state.inputFiles()[0].removeprefix("file://"))
+    assert os.listdir(os.path.dirname(folder)) == ["3"]
