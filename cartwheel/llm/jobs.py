@@ -7,7 +7,19 @@ row per input row unless it says otherwise.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm import best_fit_packing, compression_bands, context_mixing, hash_mix, line_quality, prefix_join, pstable_neighbours, url_models, wrapper_extraction
+from cartwheel.llm import (
+    best_fit_packing,
+    centroid_clusters,
+    compression_bands,
+    context_mixing,
+    hash_mix,
+    line_quality,
+    prefix_join,
+    pstable_neighbours,
+    url_models,
+    web_archives,
+    wrapper_extraction,
+)
 from cartwheel.sources.tables import load_table
 
 #: Sites and sections with a known verdict; the longest fitting rule counts.
@@ -83,3 +95,14 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language-model score of every document; every seventh document is held out."""
     return context_mixing.scored_documents(load_table(spark, base_dir, "documents"), fold(F.col("doc_id"), 7) == 2)
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding's cluster by k-means; the first centroids are drawn by a hash of the id."""
+    draw = F.sha2(F.concat(F.lit("3:"), F.col("vec_id").cast("string")), 256)
+    return centroid_clusters.clustered(load_table(spark, base_dir, "embeddings"), draw, k=8, rounds=10, scale=1024, width=64)
+
+
+def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every page to web archives and list the records read back."""
+    return web_archives.archived_pages(load_table(spark, base_dir, "pages"))
