@@ -9,7 +9,7 @@ and return it read back.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.plans import baskets, history, landing, learning, maps, quality, reports, sales
+from cartwheel.plans import activity, baskets, history, landing, learning, maps, quality, reports, sales
 from cartwheel.sinks import fingerprint, input_files_digest, new_table_path, publish, publish_version, table_root
 from cartwheel.sources import files
 from cartwheel.sources import landed as landed_records
@@ -459,3 +459,11 @@ def landed_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly retention by month of first order."""
     return reports.customer_cohorts(load_orders(spark, base_dir))
+
+
+# User activity.
+
+
+def peak_concurrent_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour, how many user sessions were open, and how many of them at the same moment."""
+    return activity.peak_concurrent_sessions(load_table(spark, base_dir, "events"))

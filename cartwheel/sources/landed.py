@@ -39,12 +39,13 @@ def _non_blank(lines: Column) -> Column:
     return F.filter(F.transform(lines, _strip_cr), lambda x: ~x.rlike(r"^\s*$"))
 
 
-def order_record_texts(files: DataFrame) -> DataFrame:
+def order_record_texts(files: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per record text of each landed order file.
 
     Columns: path, layout, written_at, file_ok (false when an array body does
     not parse), rec (0-based record index in the file, null for an unparseable
     file) and text (the raw record; the whole body for an unparseable file).
+    With ``keep_empty``, a file without records has one row with neither.
     """
     records = F.when(F.col("layout") == LAYOUT_JSON_LINES, _non_blank(F.split("body", "\n"))).otherwise(
         F.when(is_one_json_value(F.col("body")), F.from_json("body", T.ArrayType(T.StringType()), _STRICT))
@@ -65,8 +66,8 @@ def order_record_texts(files: DataFrame) -> DataFrame:
         F.posexplode_outer("_records").alias("rec", "text"),
         "_unparsed",
     )
-    # posexplode_outer keeps one row for an empty or unparseable file; only the latter is kept.
-    kept = exploded.where(F.col("rec").isNotNull() | ~F.col("file_ok"))
+    # posexplode_outer keeps one row for an empty or unparseable file.
+    kept = exploded if keep_empty else exploded.where(F.col("rec").isNotNull() | ~F.col("file_ok"))
     return kept.select("path", "layout", "written_at", "file_ok", "rec", F.coalesce("text", "_unparsed").alias("text"))
 
 
