@@ -9,7 +9,10 @@ and return it read back.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.plans import activity, baskets, history, landing, learning, maps, quality, reports, sales
+from cartwheel.operators.diff import table_diff
+from cartwheel.operators.layout import file_ranges, write_clustered
+from cartwheel.operators.lines import order_lines
+from cartwheel.plans import activity, baskets, customers, history, landing, learning, maps, quality, reports, sales
 from cartwheel.sinks import fingerprint, input_files_digest, new_table_path, publish, publish_version, table_root
 from cartwheel.sources import files
 from cartwheel.sources import landed as landed_records
@@ -467,3 +470,37 @@ def customer_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
 def peak_concurrent_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per hour, how many user sessions were open, and how many of them at the same moment."""
     return activity.peak_concurrent_sessions(load_table(spark, base_dir, "events"))
+
+
+# Customers.
+
+
+def customer_value_classes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers ranked by revenue, in classes by the share of revenue down to them."""
+    return customers.customer_value_classes(load_table(spark, base_dir, "orders"))
+
+
+def rolling_active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish one customer summary per day; daily, weekly and four-weekly active customers come from these alone."""
+    return customers.rolling_active_customers(publish(customers.customer_sketches(load_orders(spark, base_dir)), "daily_customers"))
+
+
+def spend_rewards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rewards that customers earn, one each time their spend since the last passes 1000."""
+    return customers.spend_rewards(load_orders(spark, base_dir))
+
+
+# Tables.
+
+
+def order_table_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders that differ between the order history and the same with landed orders merged in."""
+    fields = {name: F.col(name) for name in ORDER_FIELDS if name != "OrderID"} | {"PriceMap": F.array_sort(F.map_entries("PriceMap"))}
+    return table_diff(load_orders(spark, base_dir), order_upsert(spark, base_dir), "OrderID", fields)
+
+
+def order_lines_layout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the order lines so that filters on customer, product or day skip files; returns what each file covers."""
+    columns = ["CustomerID", "Product", "OrderDate"]
+    lines = order_lines(load_orders(spark, base_dir), keep=("OrderID", "CustomerID", "OrderDate"))
+    return file_ranges(write_clustered(lines, columns, new_table_path(spark, "order_lines")), columns)
