@@ -28,9 +28,7 @@ def order_files_ingest(files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def json_typed_scan(files: DataFrame) -> DataFrame:
     """Every record parsed with the declared schema, flagged when corrupt."""
-    parsed = landed.parsed_order_files(files)
-    blank = [F.when(F.col("file_ok") & F.col("text").rlike(r"^\s*\{"), F.col(c)).alias(c) for c in ORDER_FIELDS]
-    return parsed.select("path", *blank, "corrupt")
+    return landed.parsed_order_files(files).select("path", *ORDER_FIELDS, "corrupt")
 
 
 def landed_duplicate_records(files: DataFrame) -> DataFrame:

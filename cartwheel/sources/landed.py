@@ -27,9 +27,6 @@ from cartwheel.sources.schemas import CATALOG_FIELDS, LAYOUT_JSON_LINES, ORDER_F
 
 CORRUPT_FIELD = "_corrupt_record"
 
-_PARSE_SCHEMA = T.StructType(list(ORDER_SCHEMA.fields) + [T.StructField(CORRUPT_FIELD, T.StringType(), True)])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD}
-
 
 def _strip_cr(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
@@ -75,82 +72,58 @@ _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericN
 
 
 def is_one_json_value(text: Column) -> Column:
-    """Whether a text is exactly one standard JSON value.
+    """Whether a text is exactly one JSON object or array, with nothing after it.
 
-    Spark's parser stops after the first value and accepts single quotes and
-    ``NaN``.  Inside an array, text after the value breaks the parse or adds an
-    element; inside an object, so does a second value after a comma.
+    Spark's parser stops after the first value.  As the only element of an
+    array, text with something after it breaks the parse or adds an element,
+    unless that something closes the array first.  Such text shows a closing
+    bracket right after another; only then it is also tried as a member of an
+    object, where that bracket is wrong.
     """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType()), _STRICT)
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     member = F.from_json(F.concat(F.lit('{"r":'), text, F.lit("}")), T.StructType([T.StructField("r", T.StringType())]), _STRICT)
-    return F.coalesce((F.size(elements) == 1) & member["r"].isNotNull(), F.lit(False))
+    return F.coalesce(alone & (~text.rlike(r"[}\]]\s*\]") | member["r"].isNotNull()), F.lit(False))
 
 
 _TEXT_FIELDS = ["OrderID", "CustomerID", "OrderDate"]
-# Schemas under which a value parses only if it is a number, a boolean, an
-# object or an array; a string value fails to parse and comes out null.
-_NON_TEXT_PROBES = [
-    T.StructType([T.StructField(f, t, True) for f in _TEXT_FIELDS])
-    for t in (T.DoubleType(), T.BooleanType(), T.MapType(T.StringType(), T.StringType()), T.ArrayType(T.StringType()))
-]
-# A JSON string literal, written as an unrolled loop so long strings scan iteratively.
-_JSON_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-
-
-def _non_text_fields(text: Column) -> dict[str, Column]:
-    """Per field, whether a declared text value (or a product) is not a JSON string.
-
-    Spark's parser turns any token into text for a string field.  A text field
-    is not a string when it also parses as a number, boolean, object or array.
-    A product list is not all strings when its raw JSON, without string
-    literals, nulls, commas and white space, is anything but ``[]``.
-    """
-    probes = [F.from_json(text, probe, {"mode": "PERMISSIVE"}) for probe in _NON_TEXT_PROBES]
-    flags = {}
-    for field in _TEXT_FIELDS:
-        parses_otherwise = reduce(lambda a, b: a | b, [p[field].isNotNull() for p in probes])
-        flags[field] = parses_otherwise
-    products = F.get_json_object(text, "$.Products")
-    leftover = F.regexp_replace(F.regexp_replace(products, _JSON_STRING, ""), r"null|[\s,]", "")
-    flags["Products"] = F.coalesce(leftover != F.lit("[]"), F.lit(False))
-    return flags
+
+# Spark's parser turns any token into text for a string field, so text is read
+# as a variant, which knows what it was.
+_PARSE_TYPES = {name: T.VariantType() for name in _TEXT_FIELDS} | {"Products": T.ArrayType(T.VariantType())}
+_PARSE_SCHEMA = T.StructType(
+    [T.StructField(field.name, _PARSE_TYPES.get(field.name, field.dataType)) for field in ORDER_SCHEMA] + [T.StructField(CORRUPT_FIELD, T.StringType())]
+)
+
+
+def _is_text(value: Column) -> Column:
+    """Whether a variant holds text or nothing."""
+    return F.coalesce(F.schema_of_variant(value).isin("STRING", "VOID"), F.lit(True))
+
+
+def _text(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "string")
 
 
 def parse_order_records(texts: DataFrame) -> DataFrame:
     """Parse record texts with the declared schema, flagging corrupt ones.
 
     Adds the six order fields, ``corrupt`` (the record failed to parse or a
-    value is mistyped) and ``valid`` (a JSON object whose every value fits).
-    A repeated ``PriceMap`` key keeps its first value.
+    value is mistyped) and ``valid`` (a JSON object whose every value fits).  A
+    mistyped field is null, and so are all fields of a text that isn't one JSON
+    object.  A repeated ``PriceMap`` key keeps its first value.
     """
-    parsed = texts.withColumn("_parsed", F.from_json("text", _PARSE_SCHEMA, _PARSE_OPTIONS))
-    not_text = {name: F.coalesce(flag, F.lit(False)) for name, flag in _non_text_fields(F.col("text")).items()}
-    parsed = parsed.select("*", *[flag.alias(f"_not_text_{name}") for name, flag in not_text.items()])
-    is_object = F.col("text").rlike(r"^\s*\{")
-    mistyped = reduce(lambda a, b: a | b, [F.col(f"_not_text_{name}") for name in not_text])
-    corrupt = (
-        ~F.col("file_ok")
-        | F.col("text").isNull()
-        | ~is_object
-        | ~is_one_json_value(F.col("text"))
-        | F.col("_parsed").isNull()
-        | F.col(f"_parsed.{CORRUPT_FIELD}").isNotNull()
-        | mistyped
-    )
-
-    def field(name: str) -> Column:
-        value = F.col(f"_parsed.{name}")
-        if name == "PriceMap":
-            value = first_entry_map(value)
-        if name in not_text:
-            value = F.when(~F.col(f"_not_text_{name}"), value)
-        return value.alias(name)
-
-    return parsed.select(
-        *texts.columns,
-        *[field(name) for name in ORDER_FIELDS],
-        F.coalesce(corrupt, F.lit(True)).alias("corrupt"),
-    ).withColumn("valid", ~F.col("corrupt"))
+    record = F.from_json("text", _PARSE_SCHEMA, _STRICT | {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+    is_object = F.coalesce(F.col("file_ok") & F.col("text").rlike(r"^\s*\{") & is_one_json_value(F.col("text")), F.lit(False))
+    parsed = texts.withColumn("_parsed", F.when(is_object, record))
+    raw = {name: F.col(f"_parsed.{name}") for name in ORDER_FIELDS}
+    fits = {name: _is_text(raw[name]) for name in _TEXT_FIELDS} | {"Products": F.coalesce(F.forall(raw["Products"], _is_text), F.lit(True))}
+    parsed = parsed.select("*", *[fit.alias(f"_fits_{name}") for name, fit in fits.items()])
+    values = raw | {name: _text(raw[name]) for name in _TEXT_FIELDS}
+    values |= {"Products": F.transform(raw["Products"], _text), "PriceMap": first_entry_map(raw["PriceMap"])}
+    values |= {name: F.when(F.col(f"_fits_{name}"), values[name]) for name in fits}
+    all_fit = reduce(lambda a, b: a & b, [F.col(f"_fits_{name}") for name in fits])
+    valid = F.col("_parsed").isNotNull() & F.col(f"_parsed.{CORRUPT_FIELD}").isNull() & all_fit
+    return parsed.select(*texts.columns, *[values[name].alias(name) for name in ORDER_FIELDS], (~valid).alias("corrupt"), valid.alias("valid"))
 
 
 def parsed_order_files(files: DataFrame) -> DataFrame:

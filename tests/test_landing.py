@@ -301,3 +301,20 @@ def test_only_whole_standard_json_values_are_accepted(spark):
     assert {r.path for r in parsed.where("valid").collect()} == {f"f{i}" for i in range(len(bad), len(bad + good))}
     array = spark.createDataFrame([("a", "json_one_line", '[{"OrderID":"a"}] junk')], "path string, layout string, body string")
     assert landed.parsed_order_files(array.withColumn("written_at", F.current_timestamp())).where("valid").count() == 0
+
+
+def test_number_words_are_text_and_the_last_repeat_of_a_field_counts(spark):
+    # Made-up records.
+    texts = {
+        '{"OrderID":"NaN","CustomerID":"Infinity","OrderDate":"-INF"}': ("NaN", None, False),
+        '{"OrderID":"a","Products":["x"],"Products":[5]}': ("a", None, True),
+        '{"OrderID":"a","Products":[5],"Products":["x"]}': ("a", ["x"], False),
+        '{"OrderID":"a"} xyz': (None, None, True),
+        '{"OrderID":"a","x":[[1],{"b":[{}]}]}': ("a", None, False),
+        '{"OrderID":"a"}] xyz': (None, None, True),
+        '{"OrderID":"a"},{"b":1}': (None, None, True),
+        '{"OrderID":"a","x":NaN}': (None, None, True),
+    }
+    files = spark.createDataFrame([(text, "json_lines", None, text) for text in texts], ORDER_FILE_SCHEMA)
+    got = {r.path: (r.OrderID, r.Products, r.corrupt) for r in landing.json_typed_scan(files).collect()}
+    assert got == texts
