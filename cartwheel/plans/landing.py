@@ -149,7 +149,7 @@ def category_sales_point_in_time(orders: DataFrame, catalog: DataFrame, files: D
     versions); lines before any update fall back to the base catalog.
     """
     dated = orders.withColumn("_day", valid_day(F.col("OrderDate"))).where(F.col("_day").isNotNull())
-    lines = order_lines(dated, keep=("_day",)).select("_day", "Product", "TotalCost")
+    lines = order_lines(dated, keep=("_day",)).groupBy("_day", "Product").agg(F.sum("TotalCost").alias("TotalCost"))
     versions = catalog_versions(files).select(
         F.col("ProductID").alias("_v_id"), "valid_from", "valid_to", F.col("Category").alias("_v_category"), F.lit(True).alias("_versioned")
     )

@@ -55,9 +55,9 @@ def top_products_by_category(orders: DataFrame, catalog: DataFrame, k: int = 3)
     ``row_number() <= k`` over a category window lets Spark apply a group limit
     before the shuffle, so each task forwards at most ``k`` rows per category.
     """
-    lines = order_lines(orders, keep=()).select("Product", "TotalCost").where(F.col("Product").isNotNull())
+    products = order_lines(orders, keep=()).where(F.col("Product").isNotNull()).groupBy("Product").agg(F.sum("TotalCost").alias("TotalCost"))
     revenue = (
-        with_catalog(lines, catalog, columns=("Category",))
+        with_catalog(products, catalog, columns=("Category",))
         .groupBy("Category", "Product")
         .agg(F.sum("TotalCost").alias("Revenue"))
         .where(F.col("Revenue").isNotNull())
@@ -81,14 +81,15 @@ def daily_sales(orders: DataFrame) -> DataFrame:
     )
 
 
-def _dated_category_lines(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+def _monthly_category_parts(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Sales per month and product, with the product's category; lines are summed before they meet the catalog."""
     dated = orders.withColumn("_day", valid_day(F.col("OrderDate"))).where(F.col("_day").isNotNull())
     lines = order_lines(dated, keep=("_day",)).select(F.date_format("_day", "yyyy-MM").alias("Month"), "Product", "TotalCost")
-    return with_catalog(lines, catalog, columns=("Category",))
+    return with_catalog(lines.groupBy("Month", "Product").agg(F.sum("TotalCost").alias("TotalCost")), catalog, columns=("Category",))
 
 
 def monthly_category_sales(orders: DataFrame, catalog: DataFrame) -> DataFrame:
-    per = _dated_category_lines(orders, catalog).groupBy("Month", "Category").agg(F.sum("TotalCost").alias("Revenue"))
+    per = _monthly_category_parts(orders, catalog).groupBy("Month", "Category").agg(F.sum("TotalCost").alias("Revenue"))
     month_total = F.sum("Revenue").over(Window.partitionBy("Month"))
     share = F.when(month_total != 0, F.col("Revenue").cast("double") / month_total.cast("double"))
     return per.select("Month", "Category", "Revenue", share.alias("Share"))
@@ -100,7 +101,7 @@ def category_month_rollup(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     ``rollup`` produces the three levels in one aggregation; ``grouping_id``
     tells a rolled-up null apart from a real null category.
     """
-    lines = _dated_category_lines(orders, catalog)
+    lines = _monthly_category_parts(orders, catalog)
     rolled = lines.rollup("Category", "Month").agg(F.sum("TotalCost").alias("Revenue"), F.grouping_id().alias("_gid"))
     level = (
         F.when(F.col("_gid") == 0, F.lit("category_month"))

@@ -12,6 +12,7 @@ from cartwheel.functions.cost import line_cost, line_cost_zero_as_null
 from cartwheel.operators.enrich import with_catalog
 from cartwheel.operators.lines import CostRule, dedupe_lines, order_lines, zipped_lines
 from cartwheel.plans.lines_sql import ENRICHED_LINES_CTE, ORDER_LINES_CTE
+from cartwheel.sinks import materialize
 
 HIGH_VALUE_THRESHOLD = 1000
 
@@ -87,20 +88,23 @@ def high_value_orders(orders: DataFrame, catalog: DataFrame, threshold: int = HI
 def detailed_orders_flagged(orders: DataFrame, catalog: DataFrame, threshold: int = HIGH_VALUE_THRESHOLD) -> DataFrame:
     """Every enriched line, with ``OrderTotal`` set only on lines of high-value orders.
 
-    The totals are an aggregate (partial aggregation before the shuffle) joined
-    back by OrderID; null OrderIDs never match and keep a null total.  A join is
-    used instead of a window so no single OrderID value, null included, has to
-    be sorted whole inside one task.
+    The lines are made once and written; the totals and the result both come from
+    that table.  The totals are an aggregate (partial aggregation before the
+    shuffle) joined back by OrderID; null OrderIDs never match and keep a null
+    total.  A join is used instead of a window so no single OrderID value, null
+    included, has to be sorted whole inside one task.
     """
-    lines = detailed_orders(orders, catalog)
-    totals = high_value_orders(orders, catalog, threshold).where(F.col("OrderID").isNotNull())
-    return lines.join(totals, "OrderID", "left").select(*DETAILED_COLUMNS, "OrderTotal")
+    lines = materialize(detailed_orders(orders, catalog), "detailed_lines")
+    return lines.join(_high_totals(lines, threshold), "OrderID", "left").select(*DETAILED_COLUMNS, "OrderTotal")
+
+
+def _high_totals(lines: DataFrame, threshold: int) -> DataFrame:
+    return enriched_order_totals(lines.where(F.col("OrderID").isNotNull())).where(F.col("OrderTotal") > threshold)
 
 
 def high_value_category_sales(orders: DataFrame, catalog: DataFrame, threshold: int = HIGH_VALUE_THRESHOLD) -> DataFrame:
-    lines = enriched_lines(orders, catalog).select("OrderID", "Category", "TotalCost")
-    totals = high_value_orders(orders, catalog, threshold).where(F.col("OrderID").isNotNull()).select("OrderID")
-    kept = lines.join(totals, "OrderID", "left_semi")
+    lines = materialize(enriched_lines(orders, catalog).select("OrderID", "Category", "TotalCost"), "category_lines")
+    kept = lines.join(_high_totals(lines, threshold), "OrderID", "left_semi")
     return kept.groupBy("Category").agg(
         F.sum("TotalCost").alias("CategoryTotal"),
         F.count_distinct("OrderID").alias("OrderCount"),

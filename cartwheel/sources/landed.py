@@ -114,7 +114,8 @@ def parse_order_records(texts: DataFrame) -> DataFrame:
     """
     record = F.from_json("text", _PARSE_SCHEMA, _STRICT | {"columnNameOfCorruptRecord": CORRUPT_FIELD})
     is_object = F.coalesce(F.col("file_ok") & F.col("text").rlike(r"^\s*\{") & is_one_json_value(F.col("text")), F.lit(False))
-    parsed = texts.withColumn("_parsed", F.when(is_object, record))
+    # As a generated row the parsed record stays one column; else a later filter would parse it a second time.
+    parsed = texts.select("*", F.explode(F.array(F.when(is_object, record))).alias("_parsed"))
     raw = {name: F.col(f"_parsed.{name}") for name in ORDER_FIELDS}
     fits = {name: _is_text(raw[name]) for name in _TEXT_FIELDS} | {"Products": F.coalesce(F.forall(raw["Products"], _is_text), F.lit(True))}
     parsed = parsed.select("*", *[fit.alias(f"_fits_{name}") for name, fit in fits.items()])
