@@ -124,25 +124,56 @@ def _json_records(texts: DataFrame) -> DataFrame:
     return texts.where(~F.col("value").rlike(r"^\s*$")).select(F.explode_outer(elements).alias("record"), F.col("value").alias("_raw"))
 
 
+#: An object that has more different keys than this over all records is a map, not a structure.
+MAX_FIELDS = 64
+
+_ENTRIES = "map<string, variant>"
+
+
+def _spark_type(variant_schema: str) -> str:
+    return variant_schema.replace("OBJECT<", "STRUCT<")
+
+
+def _inferred_fields(objects: DataFrame) -> dict[str, str]:
+    """Name and type of every field of the objects in ``_v``.
+
+    The keys of inner objects are counted first, so that those of a map never
+    enter a schema, however many there are.
+    """
+    fields = objects.select(F.explode(F.try_variant_get("_v", "$", _ENTRIES)).alias("name", "value"))
+    is_object = F.schema_of_variant("value").startswith("OBJECT<")
+    keys = F.explode(F.map_keys(F.try_variant_get("value", "$", _ENTRIES)))
+    counted = fields.where(is_object).select("name", keys.alias("key")).groupBy("name").agg(F.approx_count_distinct("key").alias("keys"))
+    mixed = fields.where(~is_object & ~F.is_variant_null("value")).select("name").distinct()
+    maps = [row.name for row in counted.where(F.col("keys") > MAX_FIELDS).join(mixed, "name", "left_anti").collect()]
+    in_map = F.col("name").isin(maps)
+    plain = fields.where(~in_map).groupBy("name").agg(F.schema_of_variant_agg("value").alias("type")).collect()
+    values = fields.where(in_map).select("name", F.explode(F.try_variant_get("value", "$", _ENTRIES)).alias("key", "inner"))
+    mapped = values.groupBy("name").agg(F.schema_of_variant_agg("inner").alias("type")).collect() if maps else []
+    types = {row.name: _spark_type(row.type) for row in plain} | {row.name: f"MAP<STRING, {_spark_type(row.type)}>" for row in mapped}
+    return dict(sorted(types.items()))
+
+
 def infer_json_records(records: DataFrame, record: str = "record", raw: str = "_raw") -> DataFrame:
     """Type JSON record texts with a schema inferred from all of them.
 
-    Each record is parsed to a VARIANT and the schema is the merge of every
-    object's schema (``schema_of_variant_agg``, one aggregate). Unlike the
+    Each record is parsed to a VARIANT and the type of a field is the merge of
+    its types in all records. An inner object with more than ``MAX_FIELDS``
+    different keys, such as a price list by product, becomes a map. Unlike the
     JSON reader's inference, names are case sensitive, so keys differing only
     in case stay separate fields. A record that is no object or does not parse
     (bad syntax, or a key repeated within one object) gives nulls and keeps its text (or, when
     there is no record text, the ``raw`` text it came from) in
-    ``_corrupt_record``. As with any inference, every distinct object key
-    becomes a field, so price maps turn into wide structs.
+    ``_corrupt_record``.
     """
     value = F.try_parse_json(record)
     parsed = records.withColumn("_v", F.when(F.schema_of_variant(value).startswith("OBJECT<"), value))
-    inferred = parsed.select(F.schema_of_variant_agg("_v")).first()[0]
+    fields = _inferred_fields(parsed.where("_v IS NOT NULL"))
     corrupt = F.when(F.col("_v").isNull(), F.coalesce(F.col(record), F.col(raw))).alias(CORRUPT_COLUMN)
-    if inferred is None or not inferred.startswith("OBJECT<"):
+    if not fields:
         return parsed.select(corrupt)
-    struct_type = "STRUCT<" + inferred[len("OBJECT<"):].replace("OBJECT<", "STRUCT<")
+    quoted = {name: "`" + name.replace("`", "``") + "`" for name in fields}
+    struct_type = "STRUCT<" + ", ".join(f"{quoted[name]}: {kind}" for name, kind in fields.items()) + ">"
     typed = parsed.select(F.try_variant_get("_v", "$", struct_type).alias("_typed"), corrupt)
     return typed.select("_typed.*", CORRUPT_COLUMN)
 

@@ -108,3 +108,13 @@ def test_csv_variants_keep_ids_as_written(spark):
         with open(os.path.join(folders[-1], "x.csv"), "w") as fh:
             fh.write(text)
     assert sorted(r.ProductID for r in files.read_csv_variants(spark, folders).collect()) == ["000001", "P800001"]
+
+
+def test_objects_with_many_keys_become_maps(spark):
+    # Made-up records: prices by product, and an address with the same fields each time.
+    texts = [f'{{"id":{i},"prices":{{"p{i}":{i},"q{i}":null}},"at":{{"city":"x","no":{i}}},"odd key":[{{"a":1}}]}}' for i in range(100)] + ['{"id":7,"prices":null}']
+    back = files.infer_json_records(spark.createDataFrame([(t, t) for t in texts], "record string, _raw string"))
+    types = dict(back.dtypes)
+    assert types["prices"] == "map<string,bigint>" and types["at"] == "struct<city:string,no:bigint>" and types["odd key"] == "array<struct<a:bigint>>"
+    got = {r.id: r.prices for r in back.where("at IS NOT NULL").collect()}
+    assert got == {i: {f"p{i}": i, f"q{i}": None} for i in range(100)}
