@@ -133,8 +133,8 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...], share: float, id_col:
     return _thresholds(sized, source_targets(cyclic_weights(sizes, weights), share)), place
 
 
-def mixed_documents(docs: DataFrame, weights: tuple[float, ...], share: float, id_col: str = "doc_id") -> DataFrame:
-    """All rows of ``docs`` with a struct ``mix`` of ``size, source_size, target, copies, taken``.
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...], share: float, id_col: str = "doc_id", mix_col: str = "mix") -> DataFrame:
+    """All rows of ``docs`` with a struct ``mix_col`` of ``size, source_size, target, copies, taken``.
 
     ``copies`` (0 to ``MAX_EPOCHS``) says how often the mix takes the document.
     Documents without words have size 0; a null source is a source of its own;
@@ -147,4 +147,4 @@ def mixed_documents(docs: DataFrame, weights: tuple[float, ...], share: float, i
     mix = F.struct(
         F.col("_size").alias("size"), F.col("_plan.source_size"), F.col("_plan.target"), copies.alias("copies"), (copies * F.col("_size")).alias("taken")
     )
-    return joined.select(*[F.col(f"`{name}`") for name in docs.columns], mix.alias("mix"))
+    return joined.select(*[F.col(f"`{name}`") for name in docs.columns], mix.alias(mix_col))

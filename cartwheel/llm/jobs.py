@@ -69,7 +69,7 @@ def near_duplicate_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """The training sequence of every piece of every document; near duplicates never share one."""
     # Ids may repeat or be null; rows that agree in id and text are in one group anyway.
-    docs = load_table(spark, base_dir, "documents").withColumn("row_key", F.xxhash64("doc_id", "text"))
+    docs = load_table(spark, base_dir, "documents").select("doc_id", "source", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     groups = prefix_join.near_duplicate_texts(docs, "row_key").groupBy("row_key").agg(F.min("component_id").alias("component_id"))
     return best_fit_packing.packed_documents(docs.join(groups, "row_key"), F.col("component_id"))
 

@@ -52,8 +52,13 @@ CONTENT_TAGS = frozenset({"article", "main"})
 #: Whole class names and ids that state that an element holds the content.
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: A form around one of these holds the page, as some web frameworks write it.
+PAGE_TAGS = CONTENT_TAGS | {"h1"}
 REGION_TAGS = CONTENT_TAGS | {"body", "div", "section", "td"}
 
+#: Elements nested deeper than this are compared by their tag only.
+MAX_DEPTH = 250
+
 TEMPLATE_DDL = "host string, template binary"
 
 
@@ -135,7 +140,7 @@ def is_hidden(element: Element, in_content: bool) -> bool:
     """
     attributes = element.attributes
     if element.tag in HIDDEN_TAGS:
-        return True
+        return in_content or element.tag != "form" or not _holds(element, PAGE_TAGS)
     if "hidden" in attributes or attributes.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", attributes.get("style") or ""):
         return True
     if element.tag in CONTENT_TAGS or element.tag in ("html", "body"):
@@ -147,6 +152,15 @@ def is_hidden(element: Element, in_content: bool) -> bool:
     return not _holds(element, CONTENT_TAGS)
 
 
+def is_recurring_part(element: Element, node: tuple | None) -> bool:
+    """Whether an element inside the article has a class with a word for another purpose, and all pages of the host have it.
+
+    A class such as ``share-price`` on one page only names what the text is about.
+    """
+    classes = Element(element.tag, {"class": element.attributes.get("class")}).words()
+    return node is not None and element.tag not in HEADINGS and "header" not in classes and bool(classes & HIDDEN_WORDS) and not _holds(element, CONTENT_TAGS)
+
+
 def content_hashes(page: Element) -> dict[int, int]:
     """A hash of all text and tags in each element, by the element's ``id()``."""
     elements, found = [page], {}
@@ -195,10 +209,10 @@ def _skeleton(element: Element, hashes: dict[int, int], depth: int = 0, in_conte
     children = []
     for child in element.children:
         if isinstance(child, Element) and child.tag not in ("script", "style", "head"):
-            made = _skeleton(child, hashes, depth + 1, in_content) if depth < 60 else (child.tag, 0, True, (), frozenset())
+            made = _skeleton(child, hashes, depth + 1, in_content) if depth < MAX_DEPTH else (child.tag, 0, True, (), frozenset())
             if children and children[-1][0] == made[0]:
                 before = children[-1]
-                children[-1] = (made[0], hash_pair(_text_of(before), _text_of(made)), before[2] or made[2], (), frozenset())
+                children[-1] = (made[0], hash_pair(_text_of(before), _text_of(made)), before[2] or made[2], (), before[4] | made[4])
             else:
                 children.append(made)
     same = frozenset() if in_content else frozenset(part for part, _ in parts(element, hashes))
@@ -218,7 +232,22 @@ def _text_of(node: tuple) -> int:
 
 
 def match_children(left: tuple, right: tuple) -> list[tuple[int, int]]:
-    """Positions of the children aligned by simple tree matching: in order, with most nodes matched."""
+    """Positions of the children aligned by simple tree matching: in order, with most nodes matched.
+
+    Children that agree from either end are matched first, so only what differs
+    in between is compared each with each.
+    """
+    start, ends = 0, (len(left), len(right))
+    while start < min(ends) and left[start][0] == right[start][0]:
+        start += 1
+    while min(ends) > start and left[ends[0] - 1][0] == right[ends[1] - 1][0]:
+        ends = ends[0] - 1, ends[1] - 1
+    middle = _match_each(left[start : ends[0]], right[start : ends[1]])
+    tail = zip(range(ends[0], len(left)), range(ends[1], len(right)))
+    return [(at, at) for at in range(start)] + [(i + start, j + start) for i, j in middle] + list(tail)
+
+
+def _match_each(left: tuple, right: tuple) -> list[tuple[int, int]]:
     best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
     weight = {}
     for i, a in enumerate(left):
@@ -315,9 +344,9 @@ def _slot_regions(page: Element, template: tuple) -> dict[int, tuple[Element, tu
 
 def _blocks(region: Element, template: tuple | None, hashes: dict[int, int]) -> list[list[str]]:
     """The pieces of the region's text, in a new list from each block's edge on, without what the template holds."""
-    lines, waiting = [[]], [(region, template, False)]
+    lines, waiting = [[]], [(region, template, False, False)]
     while waiting:
-        element, node, in_content = waiting.pop()
+        element, node, in_content, named = waiting.pop()
         if element is None:
             lines.append([])
             continue
@@ -325,17 +354,18 @@ def _blocks(region: Element, template: tuple | None, hashes: dict[int, int]) ->
             lines[-1].append(element)
             continue
         in_content = in_content or element.tag in CONTENT_TAGS
-        if in_content or element.names() & CONTENT_NAMES:
-            node = None  # What stays the same here belongs to the article.
-        same = {at for part, places in parts(element, hashes) if part in node[4] for at in places} if node and node[4] else ()
+        # What stays the same in a part that is named as the content belongs to it.
+        named = named or in_content or bool(element.names() & CONTENT_NAMES)
+        same = {at for part, places in parts(element, hashes) if part in node[4] for at in places} if node and node[4] and not named else ()
         nodes, inside = _aligned(element, node), []
         for at, child in enumerate(element.children):
             if isinstance(child, str) or child.tag == "br":
                 if at not in same:
-                    inside.append((child if isinstance(child, str) else " ", None, in_content))
+                    inside.append((child if isinstance(child, str) else " ", None, in_content, named))
                 continue
-            edge = [(None, None, in_content)] if child.tag in BLOCKS else []
-            inside += edge if at in same or is_hidden(child, in_content) else [*edge, (child, nodes.get(at), in_content), *edge]
+            edge = [(None, None, in_content, named)] if child.tag in BLOCKS else []
+            gone = at in same or is_hidden(child, in_content) or (in_content and is_recurring_part(child, nodes.get(at)))
+            inside += edge if gone else [*edge, (child, nodes.get(at), in_content, named), *edge]
         waiting.extend(reversed(inside))
     return lines
 
@@ -352,9 +382,10 @@ def main_text(html: str | None, template: tuple | None) -> str:
     regions = [region for region, _ in found.values()]
     if any(region.tag in CONTENT_TAGS for region in regions):
         regions = [region for region in regions if region.tag in CONTENT_TAGS]
-    elif not regions:
-        regions = _content_roots(page) or [page]
-    hashes = {} if all(region.tag in CONTENT_TAGS for region in regions) else content_hashes(page)
+    else:
+        # An article that is the same on all pages is content all the same.
+        regions = _content_roots(page) or regions or [page]
+    hashes = content_hashes(page)
     # Where all pages are copies of one, nothing tells the template from the content.
     if hashes.get(id(page)) in (template[4] if template else ()):
         found = {}

@@ -31,9 +31,11 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as its source's target asks for: never, once or twice."""
-    mixed = hash_mix.mixed_documents(docs, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE)
-    copies = F.array_repeat(F.lit(1), F.col("mix.copies").cast("int"))
-    return mixed.withColumn("_copy", F.explode(copies)).select(*[F.col(f"`{name}`") for name in docs.columns])
+    # Longer than any column's name, so none clashes with it.
+    plan = "mix".ljust(max(map(len, docs.columns)) + 1, "_")
+    mixed = hash_mix.mixed_documents(docs, jobs.SOURCE_WEIGHTS, jobs.MIX_SHARE, mix_col=plan)
+    copies = F.array_repeat(F.lit(1), F.col(f"{plan}.copies").cast("int"))
+    return mixed.select(*[F.col(f"`{name}`") for name in docs.columns], F.explode(copies).alias(plan)).drop(plan)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -90,3 +90,37 @@ def test_vectors_of_several_lengths_link_with_their_like(spark):
     rows = [(int(i), [float(x) for x in vectors[i]]) for i in order]
     got = {r.vec_id: r for r in pstable_neighbours.near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
     assert [(got[i].n_links, got[i].component_id) for i in range(len(rows))] == [(2, i - i % 3) for i in range(len(rows))]
+
+
+def _texts(spark, pages):
+    rows = [(i, "http://a.net/x", html) for i, html in enumerate(pages)]
+    found = wrapper_extraction.extracted_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in sorted(found.collect(), key=lambda r: r.page_id)]
+
+
+def test_pages_inside_one_form(spark):
+    pages = [f"<body><form id=f><div class=nav>Menu</div><div><h1>Title {i}</h1><p>Text {i}</p><form><p>Your mail {i}</p></form></div></form>" for i in range(3)]
+    assert _texts(spark, pages) == [f"Title {i}\nText {i}" for i in range(3)]
+
+
+def test_an_article_that_never_changes_is_content(spark):
+    pages = [f"<body><div>{i} visitors</div><article><h1>House rules</h1><p>Be kind.</p></article></body>" for i in range(3)]
+    assert _texts(spark, pages) == ["House rules\nBe kind."] * 3
+
+
+def test_constant_lines_in_one_of_several_equal_parts_go(spark):
+    pages = [f"<body><div><p>Home News About</p><p>Day {i}</p></div><div><h1>Title {i}</h1><p>Text {i}</p></div></body>" for i in range(3)]
+    assert _texts(spark, pages) == [f"Day {i}\nTitle {i}\nText {i}" for i in range(3)]
+
+
+def test_parts_that_recur_inside_articles_are_judged_by_each_word_of_their_class(spark):
+    parts = "<section class='user-comments'><p>me too</p></section><div class='newsletter-signup'>Sign up</div>"
+    pages = [f"<article><h1>Title {i}</h1>{'<p class=share-price>Price up</p>' if i == 1 else ''}<p>Text {i}</p>{parts}</article>" for i in range(3)]
+    assert _texts(spark, pages) == ["Title 0\nText 0", "Title 1\nPrice up\nText 1", "Title 2\nText 2"]
+
+
+def test_deep_menus_and_long_pages(spark):
+    deep = "<div>" * 100 + "<p>Home News</p>" + "</div>" * 100
+    assert _texts(spark, [f"<body>{deep}<section><h1>Title {i}</h1></section></body>" for i in range(3)]) == [f"Title {i}" for i in range(3)]
+    long = [wrapper_extraction.page_template(wrapper_extraction.parse_page("<body>" + "<h2>a</h2><p>b</p>" * count)) for count in (5_000, 4_990)]
+    assert len(wrapper_extraction.merge(*long)[3][0][3]) == 9_980
