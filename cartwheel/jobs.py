@@ -6,13 +6,15 @@ publish it under the session's shared output root (``spark.checkpoint.dir``)
 and return it read back.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.operators.diff import table_diff
 from cartwheel.operators.layout import file_ranges, write_clustered
 from cartwheel.operators.lines import order_lines
-from cartwheel.plans import activity, baskets, customers, history, landing, learning, maps, quality, reports, sales
+from cartwheel.plans import activity, baskets, customers, erasure, forecast, history, landing, learning, maps, quality, reports, sales
 from cartwheel.sinks import fingerprint, input_files_digest, new_table_path, publish, publish_version, table_root
 from cartwheel.sources import files
 from cartwheel.sources import landed as landed_records
@@ -427,6 +429,21 @@ def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     return learning.product_recommendations(load_orders(spark, base_dir))
 
 
+def product_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders per product and month, forecast from the months before, over the last year of orders and the month after."""
+    return forecast.product_demand_forecast(load_orders(spark, base_dir), date(2025, 1, 1), date(2026, 1, 1))
+
+
+def shop_item_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The second shop's items with a category predicted from each name; missing ones filled."""
+    return learning.category_from_name(learning.items_as_catalog(load_table(spark, base_dir, "shop_items")))
+
+
+def member_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five unbought items for each member of the second shop."""
+    return learning.product_recommendations(learning.member_orders_as_orders(load_table(spark, base_dir, "member_orders")))
+
+
 # Quarantine views of the landed-file ingest.
 
 
@@ -504,3 +521,14 @@ def order_lines_layout(spark: SparkSession, base_dir: str) -> DataFrame:
     columns = ["CustomerID", "Product", "OrderDate"]
     lines = order_lines(load_orders(spark, base_dir), keep=("OrderID", "CustomerID", "OrderDate"))
     return file_ranges(write_clustered(lines, columns, new_table_path(spark, "order_lines")), columns)
+
+
+# Erasure.
+
+ERASED_CUSTOMER = "C000000002"
+
+
+def customer_erasure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the landed order files and the order table without one customer; returns the files."""
+    publish(erasure.orders_without(load_orders(spark, base_dir), ERASED_CUSTOMER), "orders_after_erasure")
+    return publish(erasure.erased_order_files(load_order_files(spark, base_dir), ERASED_CUSTOMER), "order_files_after_erasure")
