@@ -53,9 +53,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     """CSV with a header line; column types inferred from values unless given.
 
     Every file in ``path`` must share one header: the reader maps columns by
-    position after the first file's header.
+    position after the first file's header.  A quote inside a quoted field is
+    written twice.
     """
-    reader = spark.read.option("header", True).option("recursiveFileLookup", True)
+    reader = spark.read.option("header", True).option("escape", '"').option("recursiveFileLookup", True)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)
 
