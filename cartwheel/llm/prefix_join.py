@@ -8,13 +8,16 @@ that two similar documents must share.  Every document takes the length with
 the lowest estimated cost, and a pair must share as many prefix shingles as the
 less lengthened of its two documents demands.
 
-Groups of near copies are joined through hubs.  Each document is first checked
-against the smallest and the largest document that share its prefix shingles,
-which joins most of a group with one or two checks a document.  Only documents
-that are still apart, in a prefix shingle they share, are then paired.
-
-The document frequencies come from a table of counters of fixed size; they
-steer the order and the cost estimate, never the result.
+Frequencies are exact.  They show how many shingles of a document occur nowhere
+else, and a document with too few others is similar to none: most documents end
+there, before any of their shingles is looked up.  Where a shingle stands in the
+order of its document tells how many further ones a pair can share, so pairs of
+too different documents are never formed.
+
+Groups of near copies are joined through central documents.  Each document is
+first checked against one document that shares its prefix shingles, the one
+whose own shingles are the most widespread, which joins nearly all of a group
+with one check a document.  Only documents that are still apart are then paired.
 """
 
 from collections.abc import Iterator
@@ -23,21 +26,19 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cartwheel.llm.batches import small_batches
 from cartwheel.llm.components import connected_components
+from cartwheel.llm.shared_shingles import with_shared_shingles
 from cartwheel.llm.words import WORD_PATTERN, shingle_set, shingle_sets
 from cartwheel.sinks import materialize
 
 MIN_PERCENT = 75
 MAX_SHARED = 6
-COUNTER_BITS = 21
-COUNTER_BLOCKS = 64
 
-SKETCH_DDL = "block int, counts binary"
-TOKENS_DDL = "token long, node long, demand int, size int"
+#: ``place`` counts the shingles before this one in its document's order; ``spread`` says how widespread the document's shingles are.
+TOKENS_DDL = "token long, node long, demand int, size int, place int, spread int"
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -71,80 +72,49 @@ def _distinct_sets(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, np.nd
                 yield node, shingles
 
 
-def _counters(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts = np.zeros(1 << COUNTER_BITS, np.uint32)
-    waiting, held = [], 0
-    for _, shingles in _distinct_sets(batches):
-        waiting.append((shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64))
-        held += len(shingles)
-        if held > 1 << (COUNTER_BITS - 1):
-            counts += np.bincount(np.concatenate(waiting), minlength=len(counts)).astype(np.uint32)
-            waiting, held = [], 0
-    if waiting:
-        counts += np.bincount(np.concatenate(waiting), minlength=len(counts)).astype(np.uint32)
-    if counts.any():
-        yield pd.DataFrame({"block": range(COUNTER_BLOCKS), "counts": [part.tobytes() for part in np.split(counts, COUNTER_BLOCKS)]})
-
-
-def _add_counters(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = 0
-    for batch in batches:
-        total = total + sum(np.frombuffer(counts, np.uint32).astype(np.uint64) for counts in batch["counts"])
-    ranks = np.round(8 * np.log2(np.maximum(total, 1))).clip(0, 255).astype(np.uint8)
-    yield pd.DataFrame({"block": [key[0]], "counts": [ranks.tobytes()]})
-
-
-def frequency_ranks(texts: DataFrame) -> np.ndarray:
-    """Eighths of log2 of the estimated document frequency, by leading bits of the shingle hash.
-
-    The table has ``2 ** COUNTER_BITS`` bytes whatever the size of the corpus.
-    """
-    summed = texts.mapInPandas(_counters, SKETCH_DDL).groupBy("block").applyInPandas(_add_counters, SKETCH_DDL)
-    found = {row.block: row.counts for row in summed.collect()}
-    empty = bytes((1 << COUNTER_BITS) // COUNTER_BLOCKS)
-    return np.frombuffer(b"".join(found.get(block, empty) for block in range(COUNTER_BLOCKS)), np.uint8)
-
-
 def _needed(size: int) -> int:
     """Fewest shingles that a similar set shares with one of this size."""
     return -(-MIN_PERCENT * size // 100)
 
 
-def choose_prefix(shingles: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, int]:
-    """(prefix shingles, prefix shingles that a similar document must share)."""
-    rank = ranks[(shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]
-    order = np.lexsort((shingles, rank))
-    first = len(shingles) - _needed(len(shingles)) + 1
-    most = min(MAX_SHARED, _needed(len(shingles)))
-    frequency = np.exp2(rank[order[: first + most - 1]] / 8.0)
-    demand = np.arange(1, most + 1)
-    cost = np.cumsum(frequency)[first - 1 :] / demand
-    best = int(cost.argmin()) + 1
-    return shingles[order[: first + best - 1]], best
-
+def choose_prefix(size: int, counts: np.ndarray) -> tuple[int, int]:
+    """(prefix length among the shared shingles, prefix shingles that a similar document must share).
 
-def prefix_tokens(texts: DataFrame, ranks: np.ndarray) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(ranks)
-
-    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts, held = [], 0
-        for node, shingles in _distinct_sets(batches):
-            prefix, demand = choose_prefix(shingles, shared.value)
-            parts.append((prefix.view(np.int64), node, demand, len(shingles)))
-            held += len(prefix)
-            if held > 200_000:
-                yield _token_rows(parts)
-                parts, held = [], 0
-        if parts:
-            yield _token_rows(parts)
-
-    return texts.mapInPandas(tokens, TOKENS_DDL)
+    ``counts`` are the document frequencies of the shared shingles, rising; the
+    other shingles of the document come before them.  A document with too few
+    shared shingles has the prefix length 0.
+    """
+    if len(counts) < _needed(size):
+        return 0, 1
+    first = len(counts) - _needed(size) + 1
+    demand = np.arange(1, min(MAX_SHARED, _needed(size)) + 1)
+    cost = np.cumsum(counts[: first + len(demand) - 1])[first - 1 :] / demand
+    best = int(cost.argmin()) + 1
+    return first + best - 1, best
+
+
+def _prefix_rows(nodes: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, docs: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+    order = np.lexsort((tokens, counts, docs))
+    tokens, docs, counts = tokens[order], docs[order], counts[order]
+    ends = np.searchsorted(docs, np.arange(len(nodes) + 1))
+    spread = np.bincount(docs, np.log2(counts), minlength=len(nodes)) / sizes
+    parts = []
+    for doc in np.flatnonzero(100 * np.diff(ends) >= MIN_PERCENT * sizes).tolist():
+        size, start, end = int(sizes[doc]), int(ends[doc]), int(ends[doc + 1])
+        length, demand = choose_prefix(size, counts[start:end])
+        alone = size - (end - start)
+        parts.append((tokens[start : start + length], nodes[doc], demand, size, np.arange(alone, alone + length), int(1000 * spread[doc])))
+    names = [field.split()[0] for field in TOKENS_DDL.split(", ")]
+    if not parts:
+        return pd.DataFrame(columns=names)
+    lengths = [len(part[0]) for part in parts]
+    columns = [np.concatenate(column) if isinstance(column[0], np.ndarray) else np.repeat(column, lengths) for column in zip(*parts)]
+    return pd.DataFrame(dict(zip(names, columns)))
 
 
-def _token_rows(parts: list) -> pd.DataFrame:
-    lengths = [len(part[0]) for part in parts]
-    columns = {name: np.repeat([part[at] for part in parts], lengths) for at, name in ((1, "node"), (2, "demand"), (3, "size"))}
-    return pd.DataFrame({"token": np.concatenate([part[0] for part in parts]), **columns})
+def prefix_tokens(texts: DataFrame, shingles: int) -> DataFrame:
+    """The prefix shingles of the documents that may be similar to others; ``shingles`` is about the number of all."""
+    return with_shared_shingles(texts, _distinct_sets, shingles, _prefix_rows, TOKENS_DDL)
 
 
 def similar(left: np.ndarray, right: np.ndarray) -> bool:
@@ -176,38 +146,42 @@ def verified_links(pairs: DataFrame, described: DataFrame, texts: DataFrame) ->
     return materialize(both.where(verified("left", "right")).select("a", "b"), "verified")
 
 
-def similar_size(left: str, right: str) -> Column:
-    return 100 * F.least(left, right) >= MIN_PERCENT * F.greatest(left, right)
+def _can_share_enough(left: str, right: str) -> Column:
+    """Whether this common shingle stands early enough in both documents to count for the pair."""
 
+    def early(side: str) -> str:
+        # After it, at least as many common shingles follow as the pair needs beyond those demanded.
+        return f"{MIN_PERCENT} * (bigint({left}.size) + {right}.size) <= {100 + MIN_PERCENT} * ({side}.size - {side}.place - 1 + least({left}.demand, {right}.demand))"
 
-def _hub_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs to check of documents with the smallest and the largest document among those sharing their prefix shingles."""
-    candidates = []
-    for hub in ("low", "high"):
-        counted = (
-            shared.where(f"node <> {hub}.node")
-            .where(similar_size("size", f"{hub}.size"))
-            .groupBy("node", F.col(f"{hub}.node").alias("hub"))
-            .agg(F.count(F.lit(1)).alias("common"), F.min(F.least("demand", f"{hub}.demand")).alias("demand"))
-            .where("common >= demand")
-        )
-        candidates.append(counted.groupBy("node").agg(F.max(F.struct("common", "hub")).alias("best")).select(F.col("node").alias("a"), F.col("best.hub").alias("b")))
-    return candidates[0].union(candidates[1]).distinct()
+    lengths = f"100 * bigint(least({left}.size, {right}.size)) >= {MIN_PERCENT} * bigint(greatest({left}.size, {right}.size))"
+    return F.expr(f"{lengths} and {early(left)} and {early(right)}")
+
+
+def _central_pairs(shared: DataFrame) -> DataFrame:
+    """For each document, the most central one that it may be similar to."""
+    counted = (
+        shared.where("own.node <> hub.node")
+        .where(_can_share_enough("own", "hub"))
+        .groupBy(F.col("own.node").alias("a"), F.col("hub.node").alias("b"))
+        .agg(F.count(F.lit(1)).alias("common"), F.min(F.least("own.demand", "hub.demand")).alias("demand"), F.max("hub.spread").alias("spread"))
+        .where("common >= demand")
+    )
+    return counted.groupBy("a").agg(F.max(F.struct("spread", "common", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
 
 
 def _remaining_pairs(shared: DataFrame, parts: DataFrame) -> DataFrame:
     """All pairs to check between documents that ``parts`` does not yet connect."""
-    placed = shared.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
-    main = F.max(F.when(F.col("node") == F.col("low.node"), F.col("part"))).alias("main")
+    placed = shared.join(parts, F.col("own.node") == F.col("node"), "left").withColumn("part", F.coalesce("component", "own.node"))
+    main = F.max(F.when(F.col("own.node") == F.col("hub.node"), F.col("part"))).alias("main")
     mixed = placed.groupBy("token").agg(main, F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
-    rows = materialize(placed.join(mixed.select("token", "main"), "token").select("token", "node", "demand", "size", "part", "main"), "mixed_tokens")
-    # One side lies outside the part of the token's first document, so a joined group meets only its strays.
+    rows = materialize(placed.join(mixed.select("token", "main"), "token").select("token", "own.*", "part", "main"), "mixed_tokens")
+    # One side lies outside the part of the token's central document, so a joined group meets only its strays.
     pairs = (
         rows.where("part <> main")
         .alias("l")
         .join(rows.alias("r"), "token")
         .where("l.part <> r.part and (r.part = r.main or l.node < r.node)")
-        .where(similar_size("l.size", "r.size"))
+        .where(_can_share_enough("l", "r"))
         .groupBy(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
         .agg(F.count(F.lit(1)).alias("common"), F.min(F.least("l.demand", "r.demand")).alias("demand"))
         .where("common >= demand")
@@ -225,17 +199,13 @@ def _grouped(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     described = texts.select("id", text_key(F.col("text")).alias("key"), shingle_class(F.col("text")).alias("c"))
     described = materialize(described.select("id", "key", "c.*"), "shingle_classes")
 
-    same_token = W.partitionBy("token")
-    member = F.struct("node", "size", "demand")
-    shared = (
-        prefix_tokens(texts.select("text"), frequency_ranks(texts.select("text")))
-        .withColumn("low", F.min(member).over(same_token))
-        .withColumn("high", F.max(member).over(same_token))
-        .where("low.node < high.node")
-        .dropDuplicates(["token", "node"])
-    )
-    shared = materialize(shared, "shared_tokens")
-    links = verified_links(_hub_pairs(shared), described, texts)
+    total = described.agg(F.sum("n_shingles")).first()[0] or 0
+    member = F.struct("spread", "node", "size", "demand", "place")
+    tokens = materialize(prefix_tokens(texts.select("text"), total).select("token", member.alias("own")).distinct(), "prefix_tokens")
+    # Adds up hot shingles before they are shuffled.
+    met = tokens.groupBy("token").agg(F.max("own").alias("hub"), F.min("own.node").alias("least"), F.max("own.node").alias("most"))
+    shared = materialize(tokens.join(met.where("least < most").select("token", "hub"), "token"), "shared_tokens")
+    links = verified_links(_central_pairs(shared), described, texts)
     parts = connected_components(links)
     parts = connected_components(links.union(verified_links(_remaining_pairs(shared, parts), described, texts)))
 
