@@ -17,7 +17,8 @@ too different documents are never formed.
 Groups of near copies are joined through central documents.  Each document is
 first checked against one document that shares its prefix shingles, the one
 whose own shingles are the most widespread, which joins nearly all of a group
-with one check a document.  Only documents that are still apart are then paired.
+with one check a document.  Groups that still meet are checked once more, through one
+pair each.  Only documents that are then still apart are all paired.
 """
 
 from collections.abc import Iterator
@@ -169,6 +170,16 @@ def _central_pairs(shared: DataFrame) -> DataFrame:
     return counted.groupBy("a").agg(F.max(F.struct("spread", "common", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
 
 
+def _pairs_of_parts(shared: DataFrame, parts: DataFrame) -> DataFrame:
+    """One pair to check for every two parts that meet in the central document of a shingle."""
+    component = parts.select("node", "component")
+    placed = shared.join(component, F.col("own.node") == F.col("node"), "left").select("own", "hub", F.coalesce("component", "own.node").alias("part"))
+    placed = placed.join(component.toDF("other", "main"), F.col("hub.node") == F.col("other"), "left").withColumn("main", F.coalesce("main", "hub.node"))
+    met = placed.where("part <> main").where(_can_share_enough("own", "hub"))
+    best = F.max(F.struct(F.col("own.spread") + F.col("hub.spread"), F.col("own.node").alias("a"), F.col("hub.node").alias("b"))).alias("best")
+    return met.groupBy(F.least("part", "main"), F.greatest("part", "main")).agg(best).select("best.a", "best.b")
+
+
 def _remaining_pairs(shared: DataFrame, parts: DataFrame) -> DataFrame:
     """All pairs to check between documents that ``parts`` does not yet connect."""
     placed = shared.join(parts, F.col("own.node") == F.col("node"), "left").withColumn("part", F.coalesce("component", "own.node"))
@@ -201,12 +212,15 @@ def _grouped(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
     member = F.struct("spread", "node", "size", "demand", "place")
-    tokens = materialize(prefix_tokens(texts.select("text"), total).select("token", member.alias("own")).distinct(), "prefix_tokens")
+    tokens = materialize(prefix_tokens(texts.select("text"), total).select("token", member.alias("own")), "prefix_tokens")
     # Adds up hot shingles before they are shuffled.
     met = tokens.groupBy("token").agg(F.max("own").alias("hub"), F.min("own.node").alias("least"), F.max("own.node").alias("most"))
-    shared = materialize(tokens.join(met.where("least < most").select("token", "hub"), "token"), "shared_tokens")
+    shared = tokens.join(met.where("least < most").select("token", "hub"), "token")
+    shared = materialize(shared.distinct(), "shared_tokens")
     links = verified_links(_central_pairs(shared), described, texts)
     parts = connected_components(links)
+    links = links.union(verified_links(_pairs_of_parts(shared, parts), described, texts))
+    parts = connected_components(links)
     parts = connected_components(links.union(verified_links(_remaining_pairs(shared, parts), described, texts)))
 
     lowest = described.where("node is not null").groupBy("node").agg(F.min("id").alias("lowest"))
