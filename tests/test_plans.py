@@ -53,3 +53,13 @@ def test_scan_reads_only_needed_columns(tables):
     plan = _plan(_builders(tables)["category_sales"])
     scan = [line for line in plan.split("\n") if "order_docs" in line][0]
     assert "OrderID" not in scan and "CustomerID" not in scan and "Products" in scan
+
+
+def test_repeated_rows_are_counted_without_shuffling_them(spark, tables):
+    assert "xxhash64" in _plan(quality.repeated_order_rows(tables[0]))
+    # Made-up rows: an array's nulls and a map's order must tell versions apart, or not.
+    rows = [("a", [None, "x"], {"p": 1, "q": 2}), ("a", ["x"], {"p": 1, "q": 2}), ("a", ["x"], {"q": 2, "p": 1}), ("b", None, None), ("b", [], None), ("c", [], {})]
+    orders = spark.createDataFrame(rows, "OrderID string, Products array<string>, PriceMap map<string,int>").selectExpr(
+        "OrderID", "'c' AS CustomerID", "Products", "array(1) AS Quantities", "PriceMap", "'d' AS OrderDate"
+    )
+    assert sorted(map(tuple, quality.repeated_order_rows(orders).collect())) == [("a", 3, 2), ("b", 2, 2)]
