@@ -166,8 +166,31 @@ def test_weights_adapt_while_a_text_is_read():
 
 def test_mixer_sample_holds_each_text_once(spark):
     texts = spark.createDataFrame([(f"text {i % 3000}",) for i in range(6000)] + [(f"text {i}",) for i in range(3000) for _ in range(3)], "text string")
-    sample = context_mixing.sampled_texts(texts).collect()
-    assert 100 < len(sample) == len({r.text for r in sample}) and all(r.copies == 5 for r in sample)
+    # Every copy of every text is learned from, and none only to choose the mixer's weights.
+    rows = texts.select(F.xxhash64("text").alias("key"), "text", F.lit(False).alias("held_out"))
+    costs = {r.key: r.cost for r in context_mixing.model_costs(rows).collect()}
+    distinct = {r.key: context_mixing.normalized(r.text) for r in rows.distinct().collect()}
+    codes, lengths = np.frombuffer(b"".join(distinct.values()), np.uint8), np.array([len(text) for text in distinct.values()])
+    odds = np.zeros((context_mixing.TABLES, len(codes), 8), np.int8)
+    ends, starts = np.cumsum(lengths), np.cumsum(lengths) - lengths
+    seen = [Counter() for _ in range(context_mixing.TABLES)]
+    contexts = [[pairs.tolist() for pairs in context_mixing.context_pairs(codes[start:end])] for start, end in zip(starts, ends)]
+    for text in contexts:
+        for table, pairs in enumerate(text):
+            for pair in pairs[context_mixing.PAD :]:
+                for depth in range(9):
+                    seen[table][depth, pair >> (8 - depth)] += 5
+    for start, text in zip(starts.tolist(), contexts):
+        for table, pairs in enumerate(text):
+            for at, pair in enumerate(pairs[context_mixing.PAD :], start + context_mixing.PAD):
+                for bit in range(8):
+                    same = seen[table][bit + 1, pair >> (7 - bit)]
+                    step = np.log((same + 0.3) / (seen[table][bit, pair >> (8 - bit)] - same + 0.3)) * 12
+                    step = (-1 if step < 0 else 1) if abs(step) < 1 else np.clip(np.round(step), -127, 127)
+                    odds[table, at, bit] = step if pair >> (7 - bit) & 1 else -step
+    start = np.full((context_mixing.TABLES, context_mixing.GATES), context_mixing.START)
+    expected = dict(zip(distinct, context_mixing.text_costs(codes, odds, lengths, start)))
+    assert len(costs) == 3000 and all(abs(costs[key] - expected[key]) < 1e-3 for key in costs)
 
 
 def test_empty_tables(spark):
