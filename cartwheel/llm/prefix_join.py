@@ -18,7 +18,10 @@ Groups of near copies are joined through central documents.  Each document is
 first checked against one document that shares its prefix shingles, the one
 whose own shingles are the most widespread, which joins nearly all of a group
 with one check a document.  Groups that still meet are checked once more, through one
-pair each.  Only documents that are then still apart are all paired.
+pair each.  Only documents that are then still apart are all compared.  A large
+group may have many near misses, so documents are first compared by a few bits
+for each: the bits in which two documents differ show how many shingles they
+differ in at least, and only pairs that may still be similar go on.
 """
 
 from collections.abc import Iterator
@@ -38,8 +41,12 @@ from cartwheel.sinks import materialize
 MIN_PERCENT = 75
 MAX_SHARED = 6
 
+#: 64-bit words of the bits that stand for a document's shared shingles.
+MARK_WORDS = 4
+
 #: ``place`` counts the shingles before this one in its document's order; ``spread`` says how widespread the document's shingles are.
-TOKENS_DDL = "token long, node long, demand int, size int, place int, spread int"
+#: ``marks`` is null in all but one row of a document.
+TOKENS_DDL = "token long, node long, demand int, size int, place int, spread int, marks array<long>"
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -94,6 +101,16 @@ def choose_prefix(size: int, counts: np.ndarray) -> tuple[int, int]:
     return first + best - 1, best
 
 
+def shared_marks(tokens: np.ndarray) -> np.ndarray:
+    """A bit for each value of a short hash: whether an odd number of ``tokens`` has it.
+
+    Every bit in which two documents differ takes a shingle that only one of them has.
+    """
+    mixed = tokens.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    odd = np.bincount((mixed >> np.uint64(32)).astype(np.int64) % (64 * MARK_WORDS), minlength=64 * MARK_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _prefix_rows(nodes: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, docs: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
     order = np.lexsort((tokens, counts, docs))
     tokens, docs, counts = tokens[order], docs[order], counts[order]
@@ -104,7 +121,9 @@ def _prefix_rows(nodes: np.ndarray, sizes: np.ndarray, tokens: np.ndarray, docs:
         size, start, end = int(sizes[doc]), int(ends[doc]), int(ends[doc + 1])
         length, demand = choose_prefix(size, counts[start:end])
         alone = size - (end - start)
-        parts.append((tokens[start : start + length], nodes[doc], demand, size, np.arange(alone, alone + length), int(1000 * spread[doc])))
+        marks = np.full(length, None)
+        marks[0] = [alone, *shared_marks(tokens[start:end]).tolist()]
+        parts.append((tokens[start : start + length], nodes[doc], demand, size, np.arange(alone, alone + length), int(1000 * spread[doc]), marks))
     names = [field.split()[0] for field in TOKENS_DDL.split(", ")]
     if not parts:
         return pd.DataFrame(columns=names)
@@ -158,6 +177,26 @@ def _can_share_enough(left: str, right: str) -> Column:
     return F.expr(f"{lengths} and {early(left)} and {early(right)}")
 
 
+def _shared_tokens(texts: DataFrame, shingles: int) -> tuple[DataFrame, DataFrame]:
+    """The prefix shingles of several documents, each with its most central document, and the documents' marks."""
+    member = F.struct("spread", "node", "size", "demand", "place")
+    tokens = materialize(prefix_tokens(texts, shingles).select("token", member.alias("own"), "marks"), "prefix_tokens")
+    marks = tokens.where("marks is not null").groupBy("own.node").agg(F.any_value("marks").alias("marks"))
+    # Both the sums and the join below read this one shuffle.
+    dealt = tokens.select("token", "own").repartition("token")
+    met = dealt.groupBy("token").agg(F.max("own").alias("hub"), F.min("own.node").alias("least"), F.max("own.node").alias("most"))
+    shared = dealt.join(met.where("least < most").select("token", "hub"), "token")
+    return materialize(shared.distinct(), "shared_tokens"), marks
+
+
+def _may_be_similar(left: str, right: str) -> Column:
+    """Whether the two documents' marks leave room for enough common shingles."""
+    # First come the shingles that no other document has, then the bits.
+    bits = " + ".join(f"bit_count({left}.marks[{at}] ^ {right}.marks[{at}])" for at in range(1, MARK_WORDS + 1))
+    differing = f"({left}.marks[0] + {right}.marks[0] + {bits})"
+    return F.expr(f"{100 + MIN_PERCENT} * {differing} <= {100 - MIN_PERCENT} * (bigint({left}.size) + {right}.size)")
+
+
 def _central_pairs(shared: DataFrame) -> DataFrame:
     """For each document, the most central one that it may be similar to."""
     counted = (
@@ -180,12 +219,13 @@ def _pairs_of_parts(shared: DataFrame, parts: DataFrame) -> DataFrame:
     return met.groupBy(F.least("part", "main"), F.greatest("part", "main")).agg(best).select("best.a", "best.b")
 
 
-def _remaining_pairs(shared: DataFrame, parts: DataFrame) -> DataFrame:
-    """All pairs to check between documents that ``parts`` does not yet connect."""
+def _remaining_pairs(shared: DataFrame, parts: DataFrame, marks: DataFrame) -> DataFrame:
+    """All pairs to check between documents that ``parts`` does not yet connect; ``marks`` has one row per document."""
     placed = shared.join(parts, F.col("own.node") == F.col("node"), "left").withColumn("part", F.coalesce("component", "own.node"))
     main = F.max(F.when(F.col("own.node") == F.col("hub.node"), F.col("part"))).alias("main")
     mixed = placed.groupBy("token").agg(main, F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
-    rows = materialize(placed.join(mixed.select("token", "main"), "token").select("token", "own.*", "part", "main"), "mixed_tokens")
+    rows = placed.join(mixed.select("token", "main"), "token").select("token", "own.*", "part", "main")
+    rows = materialize(rows.join(marks, "node"), "mixed_tokens")
     # One side lies outside the part of the token's central document, so a joined group meets only its strays.
     pairs = (
         rows.where("part <> main")
@@ -193,6 +233,7 @@ def _remaining_pairs(shared: DataFrame, parts: DataFrame) -> DataFrame:
         .join(rows.alias("r"), "token")
         .where("l.part <> r.part and (r.part = r.main or l.node < r.node)")
         .where(_can_share_enough("l", "r"))
+        .where(_may_be_similar("l", "r"))
         .groupBy(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
         .agg(F.count(F.lit(1)).alias("common"), F.min(F.least("l.demand", "r.demand")).alias("demand"))
         .where("common >= demand")
@@ -211,17 +252,12 @@ def _grouped(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     described = materialize(described.select("id", "key", "c.*"), "shingle_classes")
 
     total = described.agg(F.sum("n_shingles")).first()[0] or 0
-    member = F.struct("spread", "node", "size", "demand", "place")
-    tokens = materialize(prefix_tokens(texts.select("text"), total).select("token", member.alias("own")), "prefix_tokens")
-    # Adds up hot shingles before they are shuffled.
-    met = tokens.groupBy("token").agg(F.max("own").alias("hub"), F.min("own.node").alias("least"), F.max("own.node").alias("most"))
-    shared = tokens.join(met.where("least < most").select("token", "hub"), "token")
-    shared = materialize(shared.distinct(), "shared_tokens")
+    shared, marks = _shared_tokens(texts.select("text"), total)
     links = verified_links(_central_pairs(shared), described, texts)
     parts = connected_components(links)
     links = links.union(verified_links(_pairs_of_parts(shared, parts), described, texts))
     parts = connected_components(links)
-    parts = connected_components(links.union(verified_links(_remaining_pairs(shared, parts), described, texts)))
+    parts = connected_components(links.union(verified_links(_remaining_pairs(shared, parts, marks), described, texts)))
 
     lowest = described.where("node is not null").groupBy("node").agg(F.min("id").alias("lowest"))
     placed = materialize(lowest.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node")), "shingle_parts")
