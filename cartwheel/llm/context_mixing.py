@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.batches import small_batches
+from cartwheel.batches import small_batches
 from cartwheel.llm.words import running_hash, utf8, word_hashes, word_starts
 from cartwheel.sinks import materialize
 

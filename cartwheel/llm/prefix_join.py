@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.batches import small_batches
+from cartwheel.batches import small_batches
 from cartwheel.llm.components import connected_components
 from cartwheel.llm.shared_shingles import with_shared_shingles
 from cartwheel.llm.words import WORD_PATTERN, shingle_set, shingle_sets

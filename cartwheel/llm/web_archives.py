@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.llm.batches import small_batches
+from cartwheel.batches import small_batches
 from cartwheel.sinks import materialize, new_table_path
 
 #: Content below this many bytes is always stored, as a revisit record would hardly be shorter.

@@ -3,6 +3,7 @@
 import json
 import os
 
+import pandas as pd
 import pytest
 
 from cartwheel import jobs
@@ -43,3 +44,15 @@ def test_nothing_of_the_customer_is_left(spark, data_root, scale):
             assert json.loads(row.body) == [o for o in old if o.get("CustomerID") != jobs.ERASED_CUSTOMER]
     again = erasure.erased_order_files(erased, jobs.ERASED_CUSTOMER).collect()
     assert {r.path: (r.body, r.Erased) for r in again} == {path: (r.body, 0) for path, r in after.items()}
+
+
+def test_python_gets_few_texts_at_a_time(spark, tmp_path, monkeypatch):
+    spark.range(5_000).selectExpr("string(id) AS path", "'text' AS body").coalesce(1).write.parquet(f"{tmp_path}/order_files.parquet")
+    spark.createDataFrame([("O1", "C2")], "OrderID string, CustomerID string").write.parquet(f"{tmp_path}/order_docs.parquet")
+
+    def batch_sizes(files, customer):
+        return files.mapInPandas(lambda batches: (pd.DataFrame({"texts": [len(batch)]}) for batch in batches), "texts long")
+
+    monkeypatch.setattr(erasure, "erased_order_files", batch_sizes)
+    sizes = [row.texts for row in jobs.customer_erasure(spark, str(tmp_path)).collect()]
+    assert sum(sizes) == 5_000 and max(sizes) <= 1_000
