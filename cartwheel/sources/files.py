@@ -85,12 +85,12 @@ def typed_orders_with_flag(spark: SparkSession, path: str, multiline: bool) -> D
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
-    """Write rows as JSON Lines files."""
-    df.write.mode("errorifexists").json(path)
+    """Write rows as gzipped JSON Lines files."""
+    df.write.mode("errorifexists").option("compression", "gzip").json(path)
 
 
 def write_json_arrays(df: DataFrame, path: str, rows_per_file: int = 10_000) -> None:
-    """Write rows as pretty-printed JSON array files, one array per file.
+    """Write rows as gzipped, pretty-printed JSON array files, one array per file.
 
     Rows are cut into buckets of at most ``rows_per_file`` consecutive rows of
     one input partition (the partition id and the row index within it are the
@@ -102,7 +102,7 @@ def write_json_arrays(df: DataFrame, path: str, rows_per_file: int = 10_000) ->
     bucket = F.struct(F.shiftright(row_id, 33).alias("part"), F.floor((row_id % F.lit(1 << 33)) / rows_per_file).alias("chunk"))
     buckets = df.select(bucket.alias("_bucket"), F.struct(*df.columns).alias("_row"))
     texts = buckets.groupBy("_bucket").agg(F.to_json(F.collect_list("_row"), {"pretty": "true"}).alias("value"))
-    texts.select("value").write.mode("errorifexists").option("maxRecordsPerFile", 1).text(path)
+    texts.select("value").write.mode("errorifexists").options(maxRecordsPerFile=1, compression="gzip").text(path)
 
 
 def json_roundtrip(orders: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -32,6 +32,16 @@ def test_roundtrip_keeps_every_row(spark, data_root):
         assert rows([r[:6] for r in collected]) == want
 
 
+def test_json_files_are_smaller_than_their_text(spark, data_root):
+    orders = spark.read.parquet(os.path.join(data_root, "sf0.01", "order_docs.parquet")).select(*ORDER_FIELDS)
+    text = orders.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    folder = tempfile.mkdtemp(prefix="sizes-")
+    files.json_roundtrip(orders, folder + "/out")
+    for layout in ("json_lines", "json_arrays"):
+        written = sum(os.path.getsize(os.path.join(folder, "out", layout, name)) for name in os.listdir(os.path.join(folder, "out", layout)))
+        assert written < text / 2
+
+
 def test_layout_must_match(spark):
     folder = tempfile.mkdtemp(prefix="layouts-")
     # A made-up pretty-printed file with one mistyped quantity.
