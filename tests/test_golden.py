@@ -96,3 +96,10 @@ def test_result_independent_of_partitioning(spark):
     one = _by_category(sales.category_sales(orders.coalesce(1), catalog))
     many = _by_category(sales.category_sales(orders.repartition(7), catalog))
     assert one == many
+
+
+def test_cross_pairs_of_a_large_map_are_not_held_at_once(spark):
+    # 81 million pairs: more than the heap if a task held them all.
+    numbers = F.sequence(F.lit(1), F.lit(9_000))
+    orders = spark.range(0, 1, 1, 1).select(F.lit("X").alias("OrderID"), F.map_from_arrays(numbers.cast("array<string>"), numbers).alias("PriceMap"))
+    price_cross_pairs(orders).write.format("noop").mode("overwrite").save()
